@@ -186,3 +186,14 @@ def tables_with_columns(spark: SparkSession, root: str) -> DataFrame:
 def table_pairs_from_columns(spark: SparkSession, root: str) -> DataFrame:
     """One row per table named in the source column catalog, with its column count."""
     return cat.table_pairs_from_columns(Catalogs(spark, root).src_columns)
+
+
+SNAPSHOT_FILES = ["account_src", "account_dst", "ledger_src", "ledger_dst"]
+
+
+def schema_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Column-catalog rows of the four snapshot files, from their schemas only (no rows read)."""
+    from driftsync.sources.tables import read_plain
+
+    schemas = {("", name): read_plain(spark, root, name).schema for name in SNAPSHOT_FILES}
+    return cat.catalog_from_schemas(spark, schemas).drop("table_schema")

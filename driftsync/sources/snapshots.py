@@ -62,16 +62,21 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(version_path(root, version))
 
 
-def committed_rows(spark: SparkSession, root: str, version: int) -> int:
+def commit_info(spark: SparkSession, root: str, version: int) -> dict:
+    """The payload of a version's commit marker: its row count and any tag written with it."""
     fs, jpath, jvm = _fs(spark, f"{version_path(root, version)}/{MARKER}")
     stream = fs.open(jpath)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return int(json.loads(reader.readLine())["rows"])
+        return json.loads(reader.readLine())
     finally:
         stream.close()
 
 
+def committed_rows(spark: SparkSession, root: str, version: int) -> int:
+    return int(commit_info(spark, root, version)["rows"])
+
+
 def _write_marker(spark: SparkSession, folder: str, payload: dict) -> None:
     fs, jpath, _ = _fs(spark, f"{folder}/{MARKER}")
     out = fs.create(jpath, False)
@@ -81,7 +86,7 @@ def _write_marker(spark: SparkSession, folder: str, payload: dict) -> None:
         out.close()
 
 
-def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int | None = None) -> int:
+def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int | None = None, tag: dict | None = None) -> int:
     """Write ``df`` as the next version of ``root`` and make it current.
 
     ``rows`` gives the written row count when the caller measures it during the
@@ -101,5 +106,5 @@ def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int |
         rows = spark.read.parquet(folder).count()
     if expected_rows is not None and rows != expected_rows:
         raise RuntimeError(f"{folder}: wrote {rows} rows, expected {expected_rows}; not committed")
-    _write_marker(spark, folder, {"rows": rows})
+    _write_marker(spark, folder, {"rows": rows, **(tag or {})})
     return version
