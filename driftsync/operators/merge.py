@@ -24,7 +24,9 @@ Plan shape: the resolution is one hash-partitioned aggregate over the source
 per task before the shuffle).  The merge is one full outer equi-join on the
 key, which reuses the aggregate's partitioning for the source side; result
 rows and their action come out of the same join, so a write can count actions
-through an observation without a second pass.
+through an observation without a second pass.  Rows with a NULL key on either
+side bypass the join: they can never match, and hashing them would send every
+one of them to a single task.
 """
 
 from __future__ import annotations
@@ -85,7 +87,7 @@ def merge_with_actions(
     else:
         resolved = src.where(keys_present(keys))
     s = resolved.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_s"))
-    d = dst.select(*[F.col(k).alias(k) for k in keys], F.struct(*[F.col(c) for c in columns]).alias("_d"))
+    d = dst.where(keys_present(keys)).select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_d"))
     joined = s.join(d, on=keys, how="full_outer")
 
     src_row, dst_row = F.col("_s"), F.col("_d")
@@ -101,8 +103,9 @@ def merge_with_actions(
         row = F.coalesce(dst_row, src_row)
         action = F.when(dst_row.isNull(), "inserted").when(src_row.isNull(), "retained").otherwise("unchanged")
     merged = joined.select(*[row[c].alias(c) for c in columns], action.alias(ACTION_COL))
+    kept = incomplete_key_rows(dst, keys).withColumn(ACTION_COL, F.lit("retained"))
     appended = incomplete_key_rows(src, keys).withColumn(ACTION_COL, F.lit("inserted"))
-    return merged.unionByName(appended)
+    return merged.unionByName(kept).unionByName(appended)
 
 
 def upsert(dst: DataFrame, src: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
