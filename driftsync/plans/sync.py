@@ -1,15 +1,17 @@
 """Table synchronisation: gate, work list, then one versioned write per table.
 
-A table sync reads the destination's current version (or its initial
-snapshot), merges the resolved source into it on the table's key, and writes
-the merged rows as a new version that becomes current only after the write
-finished.  Per-action counts are observed during that same write, so each
+Tables are written concurrently, each as its own job.  A table sync reads
+the destination's current version (or its initial snapshot), merges the
+resolved source into it on the table's key, and writes the merged rows as a
+new version that becomes current only after the write finished.  Per-action counts are observed during that same write, so each
 table costs one pass over source and destination and one shuffle per side.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +70,7 @@ def sync_table(
     Repeated source keys are resolved before the write.
     """
     merged = merge.merge_with_actions(dst, src, keys, policy=conflict, order_by=order_by)
-    observed, observation = merge.observe_actions(merged, f"sync_{abs(hash(dst_root))}")
+    observed, observation = merge.observe_actions(merged, f"sync_{uuid.uuid4().hex[:12]}")
     version = snapshots.commit_version(observed, dst_root, rows=lambda: int(observation.get["rows"]))
     metrics = observation.get
     return version, {a: int(metrics[a]) for a in merge.ACTIONS}
@@ -116,18 +118,30 @@ def sync_tables(
     read_source: Callable[[str, str], DataFrame],
     destination_root: Callable[[str, str], str],
     initial_destination: Callable[[str, str], DataFrame | None],
+    max_concurrent: int = 4,
 ) -> list[TableResult]:
-    """Write each task's table in (schema, table) order, one committed version per table.
-
-    A failed write leaves that destination at its previous version; tables
-    already committed stay committed, and rerunning the same input changes
-    nothing but incomplete-key rows, which never conflict.
+    """Write each task's table as one committed version; results in (schema, table) order.
+
+    Up to ``max_concurrent`` tables are written at the same time, each as its
+    own Spark job, so many small tables share the cluster instead of queueing.
+    Every table commits on its own: a failed write leaves that destination at
+    its previous version, tables already committed stay committed, and the
+    first failure is raised once the writes in flight have finished.
+    Rerunning the same input changes nothing but incomplete-key rows, which
+    never conflict.
     """
-    results = []
-    for task in sorted(tasks, key=lambda t: (t.table_schema, t.table_name)):
+    ordered = sorted(tasks, key=lambda t: (t.table_schema, t.table_name))
+
+    def run(task: TableTask) -> TableResult:
         root = destination_root(task.table_schema, task.table_name)
         src = read_source(task.table_schema, task.table_name)
         dst = current_or_initial(spark, root, initial_destination(task.table_schema, task.table_name), src.schema)
         version, counts = sync_table(src, dst, root, task.key_columns, conflict=task.conflict, order_by=task.order_by())
-        results.append(TableResult(task.table_schema, task.table_name, version, counts))
-    return results
+        return TableResult(task.table_schema, task.table_name, version, counts)
+
+    if max_concurrent <= 1 or len(ordered) <= 1:
+        return [run(task) for task in ordered]
+    with ThreadPoolExecutor(max_workers=min(max_concurrent, len(ordered))) as pool:
+        futures = [pool.submit(run, task) for task in ordered]
+        wait(futures)
+    return [f.result() for f in futures]
