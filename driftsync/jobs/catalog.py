@@ -159,6 +159,12 @@ def drift_by_table(spark: SparkSession, root: str) -> DataFrame:
     return diff.drift_by_table(cmp.compared, cmp.drift)
 
 
+def drift_by_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Per source schema: tables in scope, missing, drifted, drifted columns and whether it would pass the gate."""
+    cmp = Catalogs(spark, root).compare()
+    return diff.drift_by_schema(cmp.scoped_tables, cmp.missing, cmp.drift)
+
+
 def columns_in_schemas(spark: SparkSession, root: str, schemas: list[str] | None = None) -> DataFrame:
     """Source column rows of the allow-listed schemas."""
     c = Catalogs(spark, root)

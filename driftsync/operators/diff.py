@@ -172,6 +172,33 @@ def drift_by_table(compared_columns: DataFrame, drift: DataFrame) -> DataFrame:
     )
 
 
+def drift_by_schema(scoped_tables: DataFrame, missing: DataFrame, drift: DataFrame) -> DataFrame:
+    """Per source schema: tables in scope, missing tables, tables and columns that drifted, and a verdict.
+
+    One aggregate over the tagged union of the three inputs, so the report
+    costs one shuffle on the schema name whatever the number of tables.
+    """
+    def tagged(df: DataFrame, kind: int) -> DataFrame:
+        return df.select(*PAIR, F.lit(kind).alias("_kind"))
+
+    parts = tagged(scoped_tables, 0).unionByName(tagged(missing, 1)).unionByName(tagged(drift, 2))
+
+    def table_if(kind: int):
+        return F.when(F.col("_kind") == kind, F.col("table_name"))
+
+    counts = parts.groupBy("table_schema").agg(
+        F.count_distinct(table_if(0)).alias("tables"),
+        F.count_distinct(table_if(1)).alias("missing_tables"),
+        F.count_distinct(table_if(2)).alias("drifted_tables"),
+        F.count_if(F.col("_kind") == 2).alias("drifted_columns"),
+    )
+    return counts.select(
+        "table_schema",
+        *[F.col(c).cast("bigint").alias(c) for c in ("tables", "missing_tables", "drifted_tables", "drifted_columns")],
+        ((F.col("missing_tables") == 0) & (F.col("drifted_columns") == 0)).alias("passed"),
+    )
+
+
 def gate_verdict(missing: DataFrame, drift: DataFrame, skip_missing: bool = False, missing_base: DataFrame | None = None) -> DataFrame:
     """One row with the counts a sync gate decides on.
 
