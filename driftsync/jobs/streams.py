@@ -38,6 +38,26 @@ def stream_upsert_ledger(spark: SparkSession, root: str, files_per_trigger: int
     return snapshots.read_current(spark, target, LEDGER)
 
 
+def stream_upsert_counts_ledger(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Per micro-batch action counts of the streaming ledger upsert: (batch_id, action, rows).
+
+    Each batch's counts are observed while its version is written.  Run as one
+    batch (the default), they equal the batch upsert's counts.
+    """
+    run = new_run_dir(spark, "stream_upsert_counts_ledger")
+    target = f"{run}/core/ledger"
+    query = streams.start_upsert(
+        _extract_stream(spark, root, files_per_trigger),
+        read_table(spark, root, "ledger_dst"),
+        target,
+        LEDGER_KEY,
+        LEDGER_ORDER,
+        f"{run}/_checkpoint",
+    )
+    streams.run_to_end(query)
+    return spark.createDataFrame(streams.batch_action_counts(spark, target), "batch_id bigint, action string, rows bigint")
+
+
 def stream_dedupe_ledger(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Each distinct extract row once; re-deliveries in later batches dropped."""
     run = new_run_dir(spark, "stream_dedupe_ledger")

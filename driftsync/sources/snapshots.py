@@ -73,6 +73,11 @@ def commit_info(spark: SparkSession, root: str, version: int) -> dict:
         stream.close()
 
 
+def versions_committed(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of every committed version, oldest first."""
+    return [v for v, ok in _versions(spark, root) if ok]
+
+
 def committed_rows(spark: SparkSession, root: str, version: int) -> int:
     return int(commit_info(spark, root, version)["rows"])
 
@@ -86,14 +91,15 @@ def _write_marker(spark: SparkSession, folder: str, payload: dict) -> None:
         out.close()
 
 
-def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int | None = None, tag: dict | None = None) -> int:
+def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int | None = None, tag=None) -> int:
     """Write ``df`` as the next version of ``root`` and make it current.
 
     ``rows`` gives the written row count when the caller measures it during the
     write: an int, or a callable evaluated after the write (for example reading
     an observation).  Otherwise the new folder's row count is read back.  When
     ``expected_rows`` is given and differs, the version is left uncommitted and
-    an error is raised, so the previous version stays current.
+    an error is raised, so the previous version stays current.  ``tag`` (a dict,
+    or a callable evaluated after the write) is stored in the commit marker.
     """
     spark = df.sparkSession
     taken = [v for v, _ in _versions(spark, root)]
@@ -106,5 +112,7 @@ def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int |
         rows = spark.read.parquet(folder).count()
     if expected_rows is not None and rows != expected_rows:
         raise RuntimeError(f"{folder}: wrote {rows} rows, expected {expected_rows}; not committed")
+    if callable(tag):
+        tag = tag()
     _write_marker(spark, folder, {"rows": rows, **(tag or {})})
     return version

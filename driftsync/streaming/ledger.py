@@ -2,7 +2,9 @@
 
 * :func:`start_upsert` keeps, in Spark's state store, the greatest version of
   every key seen so far (a streaming ``max`` over the version struct), and
-  applies each micro-batch's changed keys to a versioned destination.  A late
+  applies each micro-batch's changed keys to a versioned destination, keeping
+  the batch's per-action counts (inserted, updated, unchanged, retained) with
+  the version it commits.  A late
   older version never beats the stored one, so the final table does not depend
   on how the stream is split or ordered.  Rows with an incomplete key are
   grouped by their own file position, so each occurrence is applied once.
@@ -28,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftsync.functions.calendar import week_of_year, year_week
 from driftsync.functions.rows import keys_incomplete, keys_present, version_order
+from driftsync.operators import merge
 from driftsync.sources import snapshots
 
 
@@ -89,13 +92,34 @@ def start_upsert(
         keyed = staged.where(~F.col("_loose") & keys_present(keys)).select(*columns)
         loose = staged.where(F.col("_loose")).select(*columns)
         current = snapshots.read_current(spark, dst_root, initial.schema)
-        merged = current.join(keyed.select(*keys), on=keys, how="left_anti").unionByName(keyed).unionByName(loose)
-        snapshots.commit_version(merged, dst_root, tag={"batch_id": batch_id})
+        # Keys are unique in the staged batch, so the merge needs no resolution; its
+        # per-action counts are observed during the write and kept with the version.
+        merged = merge.merge_with_actions(current, keyed.unionByName(loose), keys, resolve=False)
+        observed, observation = merge.observe_actions(merged, f"stream_batch_{batch_id}_{uuid.uuid4().hex[:8]}")
+        snapshots.commit_version(
+            observed,
+            dst_root,
+            rows=lambda: int(observation.get["rows"]),
+            tag=lambda: {"batch_id": batch_id, "actions": {a: int(observation.get[a]) for a in merge.ACTIONS}},
+        )
 
     writer = latest.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def batch_action_counts(spark: SparkSession, dst_root: str) -> list[tuple[int, str, int]]:
+    """(batch_id, action, rows) of every micro-batch a streaming upsert applied to ``dst_root``.
+
+    Read from the commit markers, one small record per applied batch.
+    """
+    out = []
+    for version in snapshots.versions_committed(spark, dst_root):
+        info = snapshots.commit_info(spark, dst_root, version)
+        if "actions" in info:
+            out.extend((int(info["batch_id"]), a, int(info["actions"][a])) for a in merge.ACTIONS)
+    return out
+
+
 def start_dedupe(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Each distinct row once, into an exactly-once Parquet sink; repeats in later batches dropped."""
     writer = stream.dropDuplicates().writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)

@@ -54,3 +54,28 @@ def test_stream_quarantine_splits_every_row_once(spark, scratch):
     loose = src.where("entry_id is null or line_no is null")
     assert same_rows(spark.read.schema(LEDGER).parquet(held), loose)
     assert same_rows(spark.read.schema(LEDGER).parquet(clean), src.exceptAll(loose))
+
+
+def test_stream_upsert_counts_per_batch(spark, scratch):
+    src, folder = split_extract(spark, scratch, 5)
+    dst = read_table(spark, data_dir("odd"), "ledger_dst")
+    batch_counts = {r.action: r.rows for r in merge.action_counts(merge.merge_with_actions(dst, src, LEDGER_KEY, order_by=LEDGER_ORDER)).collect()}
+
+    # Everything in one micro-batch: the counts equal the batch upsert's.
+    one = f"{scratch}/one"
+    streams.run_to_end(streams.start_upsert(streams.read_stream(spark, folder, LEDGER), dst, one, LEDGER_KEY, LEDGER_ORDER, f"{scratch}/ck1"))
+    counts = streams.batch_action_counts(spark, one)
+    assert {b for b, _, _ in counts} == {0}
+    assert {a: n for _, a, n in counts} == batch_counts
+
+    # Two files per batch: each batch's counts add up to the rows it committed.
+    many = f"{scratch}/many"
+    streams.run_to_end(streams.start_upsert(streams.read_stream(spark, folder, LEDGER, 2), dst, many, LEDGER_KEY, LEDGER_ORDER, f"{scratch}/ck2"))
+    counts = streams.batch_action_counts(spark, many)
+    batches = sorted({b for b, _, _ in counts})
+    assert batches == [0, 1, 2]
+    versions = snapshots.versions_committed(spark, many)[1:]
+    for batch, version in zip(batches, versions):
+        assert sum(n for b, _, n in counts if b == batch) == snapshots.committed_rows(spark, many, version)
+    # A new key is inserted in the first batch that carries it, and updated or unchanged after.
+    assert sum(n for _, a, n in counts if a == "inserted") == batch_counts["inserted"]
