@@ -21,12 +21,16 @@ version.
 
 Plan shape: the resolution is one hash-partitioned aggregate over the source
 (partial aggregation first, so a key repeated millions of times costs one row
-per task before the shuffle).  The merge is one full outer equi-join on the
-key, which reuses the aggregate's partitioning for the source side; result
-rows and their action come out of the same join, so a write can count actions
-through an observation without a second pass.  Rows with a NULL key on either
-side bypass the join: they can never match, and hashing them would send every
-one of them to a single task.
+per task before the shuffle).  Destination rows meet the resolved source in a
+left outer equi-join on the key, with the destination streamed, so adaptive
+execution can split a hot destination key (it cannot split a full outer join).
+New source keys come from an anti-join against the destination's distinct
+keys, again partially aggregated before their shuffle.  Both joins reuse the
+aggregate's partitioning for the source side.  Result rows and their action
+come out of one plan, so a write can count actions through an observation
+without a second pass.  Rows with a NULL key on either side bypass the joins:
+they can never match, and hashing them would send every one of them to a
+single task.
 """
 
 from __future__ import annotations
@@ -87,22 +91,25 @@ def merge_with_actions(
     else:
         resolved = src.where(keys_present(keys))
     s = resolved.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_s"))
-    d = dst.where(keys_present(keys)).select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_d"))
-    joined = s.join(d, on=keys, how="full_outer")
+    keyed_dst = dst.where(keys_present(keys))
+    d = keyed_dst.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_d"))
 
+    # Destination rows, each with the source row of its key if there is one.  The
+    # destination is the streamed side of a left outer join, so adaptive execution
+    # can split a destination key that holds a large share of the rows.
     src_row, dst_row = F.col("_s"), F.col("_d")
     if policy == OVERWRITE:
         row = F.coalesce(src_row, dst_row)
-        action = (
-            F.when(dst_row.isNull(), "inserted")
-            .when(src_row.isNull(), "retained")
-            .when(src_row.eqNullSafe(dst_row), "unchanged")
-            .otherwise("updated")
-        )
+        action = F.when(src_row.isNull(), "retained").when(src_row.eqNullSafe(dst_row), "unchanged").otherwise("updated")
     else:
-        row = F.coalesce(dst_row, src_row)
-        action = F.when(dst_row.isNull(), "inserted").when(src_row.isNull(), "retained").otherwise("unchanged")
-    merged = joined.select(*[row[c].alias(c) for c in columns], action.alias(ACTION_COL))
+        row = dst_row
+        action = F.when(src_row.isNull(), "retained").otherwise("unchanged")
+    existing = d.join(s, on=keys, how="left").select(*[row[c].alias(c) for c in columns], action.alias(ACTION_COL))
+    # Source rows whose key the destination lacks.  The destination's keys are made
+    # distinct first, with a partial step in every task, so no key is hot here either.
+    new_keys = s.join(keyed_dst.select(*keys).distinct(), on=keys, how="left_anti")
+    inserted = new_keys.select(*[src_row[c].alias(c) for c in columns], F.lit("inserted").alias(ACTION_COL))
+    merged = existing.unionByName(inserted)
     kept = incomplete_key_rows(dst, keys).withColumn(ACTION_COL, F.lit("retained"))
     appended = incomplete_key_rows(src, keys).withColumn(ACTION_COL, F.lit("inserted"))
     return merged.unionByName(kept).unionByName(appended)

@@ -105,3 +105,15 @@ def test_upsert_laws(spark, dst_rows, src_rows):
     assert once.count() == len({r[0] for r in dst_rows} | {r[0] for r in src_rows})
     c = counts(merge.action_counts(merge.merge_with_actions(dst, src, ["id"], order_by=["qty"])))
     assert sum(c.values()) == once.count()
+
+
+def test_hot_destination_key_is_joined_on_a_splittable_side(spark):
+    # One destination key holds most rows; every copy meets the single source row.
+    dst = spark.createDataFrame([(7, "old", i) for i in range(60)] + [(8, "h", 1), (None, "n", 2)], SHAPE)
+    src = spark.createDataFrame([(7, "new", 0), (7, "new", 0), (9, "i", 3)], SHAPE)
+    merged = merge.merge_with_actions(dst, src, ["id"])
+    assert counts(merge.action_counts(merged)) == {"inserted": 1, "updated": 60, "unchanged": 0, "retained": 2}
+    assert rows(merge.upsert(dst, src, ["id"])) == sorted([(7, "new", 0)] * 60 + [(8, "h", 1), (None, "n", 2), (9, "i", 3)], key=repr)
+    # No full outer join: adaptive execution can split skewed partitions of a left outer join only.
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan and "LeftAnti" in plan
