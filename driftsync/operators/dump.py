@@ -1,11 +1,11 @@
 """Export a table as multi-row SQL ``INSERT`` statements in bounded batches.
 
-Each statement carries 1 to ``batch_rows`` value tuples.  Batches are cut
-inside each input partition from ``monotonically_increasing_id`` (partition
-index in the high bits, position in the low bits), so numbering needs no
-global window and no shuffle; the per-batch ``collect_list`` is completed by
-the partial aggregate in the same task, which keeps every group bounded.
-Batches follow the input's file splits, which are stable across task retries.
+Each statement carries 1 to ``batch_rows`` value tuples.  The tuples are
+rendered by JVM expressions; statements are then cut inside each input
+partition, in the order the partition's rows arrive, by a small Arrow-batched
+helper that only joins consecutive tuple texts.  No shuffle moves the text and
+no group outgrows ``batch_rows``.  A retried task recomputes its partition's
+statements as a whole, so every row is written exactly once.
 """
 
 from __future__ import annotations
@@ -47,15 +47,22 @@ def insert_statements(df: DataFrame, table: tuple[str, str], on_conflict: str =
     if batch_rows < 1:
         raise ValueError("batch_rows must be positive")
     head, tail = statement_parts(table, df.columns, on_conflict)
-    numbered = df.select(F.monotonically_increasing_id().alias("_pos"), row_literal(df).alias("_tuple"))
-    batches = numbered.groupBy(F.floor(F.col("_pos") / batch_rows).alias("_batch")).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_tuple"))).alias("_rows")
-    )
-    tuples = F.transform(F.col("_rows"), lambda r: r["_tuple"])
-    return batches.select(
-        F.concat(F.lit(head), F.array_join(tuples, ", "), F.lit(tail)).alias("statement"),
-        F.size("_rows").cast("int").alias("tuples"),
-    )
+
+    def cut(frames):
+        import pandas as pd
+
+        pending: list[str] = []
+        for frame in frames:
+            pending.extend(frame["_tuple"].tolist())
+            whole = len(pending) - len(pending) % batch_rows
+            if whole:
+                chunks = [pending[i : i + batch_rows] for i in range(0, whole, batch_rows)]
+                pending = pending[whole:]
+                yield pd.DataFrame({"statement": [head + ", ".join(c) + tail for c in chunks], "tuples": [len(c) for c in chunks]})
+        if pending:
+            yield pd.DataFrame({"statement": [head + ", ".join(pending) + tail], "tuples": [len(pending)]})
+
+    return df.select(row_literal(df).alias("_tuple")).mapInPandas(cut, "statement string, tuples int")
 
 
 def write_script(statements: DataFrame, path: str) -> None:
