@@ -24,7 +24,14 @@ LITERAL = re.compile(r"null|TRUE|FALSE|X'[0-9A-F]*'|'(?:[^'\\]|''|\\\\)*'|-?[0-9
 UNESCAPE = re.compile(r"''|\\\\")
 
 
-def parse_statement(text: str) -> tuple[str, list[str], list[tuple[str, ...]]]:
+def parse_tuple(text: str) -> list[str]:
+    """Literal texts of one ``(v1, v2, ...)`` tuple."""
+    _, _, tuples = parse_statement(f"INSERT INTO `s`.`t` (`c`) VALUES {text} ON DUPLICATE KEY UPDATE `c`=`c`;", any_width=True)
+    assert len(tuples) == 1
+    return list(tuples[0])
+
+
+def parse_statement(text: str, any_width: bool = False) -> tuple[str, list[str], list[tuple[str, ...]]]:
     """(table, columns, tuples of literal texts) of one ``INSERT ... VALUES ... ON DUPLICATE KEY UPDATE`` statement."""
     head = HEAD.match(text)
     assert head, text[:200]
@@ -44,7 +51,7 @@ def parse_statement(text: str) -> tuple[str, list[str], list[tuple[str, ...]]]:
                 break
             assert text.startswith(", ", pos)
             pos += 2
-        assert len(values) == len(columns)
+        assert any_width or len(values) == len(columns)
         tuples.append(tuple(values))
         if text.startswith(", ", pos):
             pos += 2
@@ -114,6 +121,27 @@ def test_ledger_script_holds_each_resolved_key_once(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_row_literals_parse_back_to_their_rows(spark, folder):
+    from driftsync.jobs.accounts import row_literals_accounts
+    from driftsync.jobs.ledger import row_literals_ledger
+
+    root = data_dir(folder)
+    schema, expected = source_rows(root, "account_src")
+    types = [f.type for f in schema]
+    got = Counter()
+    for r in row_literals_accounts(spark, root).collect():
+        values = tuple(decode(v, t) for v, t in zip(parse_tuple(r.literal), types))
+        assert values[0] == r.acct_id
+        got[values] += 1
+    assert got == expected
+
+    schema, expected = source_rows(root, "ledger_src")
+    types = [f.type for f in schema]
+    got = Counter(tuple(decode(v, t) for v, t in zip(parse_tuple(r.literal), types)) for r in row_literals_ledger(spark, root).collect())
+    assert got == expected
+
+
 def test_parser_reads_every_literal_form():
     # Made-up statement covering each literal form the exporter writes.
     text = "INSERT INTO `core`.`t` (`a`, `b``c`, `d`) VALUES (null, 'it''s \\\\ ok', X'00FF'), (-1.50, TRUE, '2024-01-31') ON DUPLICATE KEY UPDATE `a`=`a`;"
