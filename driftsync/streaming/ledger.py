@@ -1,13 +1,14 @@
 """Structured Streaming jobs over an extract that arrives as files.
 
-* :func:`start_upsert` keeps, in Spark's state store, the greatest version of
-  every key seen so far (a streaming ``max`` over the version struct), and
-  applies each micro-batch's changed keys to a versioned destination, keeping
-  the batch's per-action counts (inserted, updated, unchanged, retained) with
-  the version it commits.  A late
-  older version never beats the stored one, so the final table does not depend
-  on how the stream is split or ordered.  Rows with an incomplete key are
-  grouped by their own file position, so each occurrence is applied once.
+* :func:`start_upsert` applies each micro-batch to a versioned destination:
+  the batch is resolved to one row per key and meets the destination's
+  current version, where a row taken from the source is replaced only by a
+  greater version.  A late older version never beats the stored one, so the
+  final table does not depend on how the stream is split or ordered.  The
+  query keeps no state store: the destination is the state.  Each batch's
+  per-action counts (inserted, updated, unchanged, retained) are kept with
+  the version it commits.  Rows with an incomplete key are appended once per
+  occurrence.
 * :func:`start_dedupe` drops rows already emitted (``dropDuplicates`` over
   all columns) into an exactly-once file sink.
 * :func:`start_week_counts` keeps running per-week counts; no watermark, so
@@ -59,6 +60,9 @@ def _last_applied_batch(spark: SparkSession, root: str) -> int:
     return int(snapshots.commit_info(spark, root, version).get("batch_id", -1))
 
 
+SOURCED = "_from_source"
+
+
 def start_upsert(
     stream: DataFrame,
     initial: DataFrame,
@@ -68,33 +72,26 @@ def start_upsert(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Apply a stream of source rows to a versioned destination, greatest version winning."""
+    """Apply a stream of source rows to a versioned destination, greatest version winning.
+
+    The query keeps no state of its own.  Each micro-batch resolves its rows to
+    one per key, then meets the destination's current version: a destination
+    row that came from the source (hidden column ``_from_source``) is replaced
+    only by a greater version, one that did not is replaced by any version.
+    Rows with an incomplete key are appended once per occurrence.
+    """
     spark = stream.sparkSession
     columns = initial.columns
     if snapshots.current_version(spark, dst_root) is None:
-        snapshots.commit_version(initial.select(*columns), dst_root, tag={"batch_id": -1})
+        snapshots.commit_version(initial.select(*columns, F.lit(False).alias(SOURCED)), dst_root, tag={"batch_id": -1})
     ranking = version_order(columns, keys, order_by)
-    occurrence = F.when(
-        keys_incomplete(keys), F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    )
-    latest = stream.select(*columns, occurrence.alias("_occ")).groupBy("_occ", *keys).agg(F.max(F.struct(*ranking)).alias("_v"))
+    stored_schema = initial.select(*columns, F.lit(False).alias(SOURCED)).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if _last_applied_batch(spark, dst_root) >= batch_id:
             return
-        # Stage the batch's changes once: the stateful batch is evaluated a single time
-        # and the merge below reads a durable copy.
-        staged_path = f"{checkpoint}/_changes/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        batch.select(F.col("_occ").isNotNull().alias("_loose"), *[F.col(c) if c in keys else F.col("_v")[c].alias(c) for c in columns]).write.parquet(
-            staged_path
-        )
-        staged = spark.read.parquet(staged_path)
-        keyed = staged.where(~F.col("_loose") & keys_present(keys)).select(*columns)
-        loose = staged.where(F.col("_loose")).select(*columns)
-        current = snapshots.read_current(spark, dst_root, initial.schema)
-        # Keys are unique in the staged batch, so the merge needs no resolution; its
-        # per-action counts are observed during the write and kept with the version.
-        merged = merge.merge_with_actions(current, keyed.unionByName(loose), keys, resolve=False)
+        current = snapshots.read_current(spark, dst_root, stored_schema)
+        merged = merge_newer(current, batch.select(*columns), keys, ranking)
         observed, observation = merge.observe_actions(merged, f"stream_batch_{batch_id}_{uuid.uuid4().hex[:8]}")
         snapshots.commit_version(
             observed,
@@ -103,10 +100,38 @@ def start_upsert(
             tag=lambda: {"batch_id": batch_id, "actions": {a: int(observation.get[a]) for a in merge.ACTIONS}},
         )
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = stream.select(*columns).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def merge_newer(current: DataFrame, rows: DataFrame, keys: list[str], ranking: list[str]) -> DataFrame:
+    """The destination after one batch, with ``_from_source`` kept and an action per row.
+
+    ``current`` carries ``_from_source``; ``rows`` is one batch of source rows.
+    """
+    columns = rows.columns
+    resolved = merge.resolve_versions(rows, keys, ranking)
+    s = resolved.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_s"))
+    keyed = current.where(keys_present(keys))
+    d = keyed.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_d"), F.col(SOURCED))
+    src_row, dst_row = F.col("_s"), F.col("_d")
+
+    def version(row):
+        return F.struct(*[row[c] for c in ranking])
+
+    take = src_row.isNotNull() & (~F.col(SOURCED) | (version(src_row) > version(dst_row)))
+    row = F.when(take, src_row).otherwise(dst_row)
+    action = F.when(src_row.isNull(), "retained").when(take & ~src_row.eqNullSafe(dst_row), "updated").otherwise("unchanged")
+    existing = d.join(s, on=keys, how="left").select(
+        *[row[c].alias(c) for c in columns], (F.col(SOURCED) | src_row.isNotNull()).alias(SOURCED), action.alias(merge.ACTION_COL)
+    )
+    new_keys = s.join(keyed.select(*keys).distinct(), on=keys, how="left_anti")
+    inserted = new_keys.select(*[src_row[c].alias(c) for c in columns], F.lit(True).alias(SOURCED), F.lit("inserted").alias(merge.ACTION_COL))
+    kept = current.where(keys_incomplete(keys)).withColumn(merge.ACTION_COL, F.lit("retained"))
+    appended = rows.where(keys_incomplete(keys)).withColumn(SOURCED, F.lit(True)).withColumn(merge.ACTION_COL, F.lit("inserted"))
+    return existing.unionByName(inserted).unionByName(kept).unionByName(appended)
+
+
 def batch_action_counts(spark: SparkSession, dst_root: str) -> list[tuple[int, str, int]]:
     """(batch_id, action, rows) of every micro-batch a streaming upsert applied to ``dst_root``.
 

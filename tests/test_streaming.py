@@ -79,3 +79,21 @@ def test_stream_upsert_counts_per_batch(spark, scratch):
         assert sum(n for b, _, n in counts if b == batch) == snapshots.committed_rows(spark, many, version)
     # A new key is inserted in the first batch that carries it, and updated or unchanged after.
     assert sum(n for _, a, n in counts if a == "inserted") == batch_counts["inserted"]
+
+
+def test_stream_upsert_late_older_version_and_initial_rows(spark, scratch):
+    shape = "id int, v int, s string"
+    folder = f"{scratch}/arrivals"
+    # Batch 0 brings version 5 of key 1; batch 1 a late version 3 of key 1 and key 2.
+    spark.createDataFrame([(1, 5, "a5")], shape).coalesce(1).write.parquet(folder)
+    spark.createDataFrame([(1, 3, "a3"), (2, 1, "b1"), (None, 0, "loose")], shape).coalesce(1).write.mode("append").parquet(folder)
+    # Destination rows never came from the source, so any source version replaces them.
+    initial = spark.createDataFrame([(1, 9, "d9"), (2, 7, "d7"), (3, 1, "c")], shape)
+    target = f"{scratch}/dest"
+    stream = streams.read_stream(spark, folder, initial.schema, files_per_trigger=1)
+    streams.run_to_end(streams.start_upsert(stream, initial, target, ["id"], ["v"], f"{scratch}/ck"))
+    final = sorted((tuple(r) for r in snapshots.read_current(spark, target, initial.schema).collect()), key=repr)
+    assert final == sorted([(1, 5, "a5"), (2, 1, "b1"), (3, 1, "c"), (None, 0, "loose")], key=repr)
+    counts = {(b, a): n for b, a, n in streams.batch_action_counts(spark, target)}
+    assert {a: counts[(0, a)] for a in merge.ACTIONS} == {"inserted": 0, "updated": 1, "unchanged": 0, "retained": 2}
+    assert {a: counts[(1, a)] for a in merge.ACTIONS} == {"inserted": 1, "updated": 1, "unchanged": 1, "retained": 1}
