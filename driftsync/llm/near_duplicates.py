@@ -19,7 +19,7 @@ from math import floor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftsync.llm.components import connected_components
@@ -29,6 +29,8 @@ from driftsync.session import new_run_dir
 CELLS = 1 << 20
 SLICE = 1 << 10
 PARTS = 16
+#: Ids of documents to compare are broadcast up to this many (32 MB), and shuffled beyond.
+BROADCAST_IDS = 1 << 21
 
 
 def _counts(size: int) -> Callable:
@@ -104,18 +106,15 @@ def _sets(size: int) -> Callable:
     return sets
 
 
-def _may_link(percent: int, a: str, b: str):
-    """Length, positional and suffix filters on two postings of one shingle; true for every pair that links.
+def _may_share(percent: int, a: str, b: str):
+    """Length and positional filters on two postings of one shingle; true for every pair that links.
 
     The first shared shingle of a linked pair stands early enough in both sets
-    for the rest of either set to hold the overlap needed.  The parts count each
-    set's shingles by hash range, which bounds the overlap from above.
+    for the rest of either set to hold the overlap needed.
     """
-    need = f"({percent} * ({a}.n + {b}.n))"  # at most (100 + percent) times the overlap
     return F.expr(
         f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n)"
-        f" AND {100 + percent} * least({a}.n - {a}.at, {b}.n - {b}.at) >= {need}"
-        f" AND {100 + percent} * aggregate(zip_with({a}.parts, {b}.parts, (x, y) -> least(x, y)), 0, (s, x) -> s + x) >= {need}"
+        f" AND {100 + percent} * least({a}.n - {a}.at, {b}.n - {b}.at) >= {percent} * ({a}.n + {b}.n)"
     )
 
 
@@ -149,36 +148,38 @@ def near_duplicate_groups(
     # Documents with the same set are one node, named by their least id.
     classes = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("node")).where("node IS NOT NULL")
     nodes = sketches.join(classes, (sketches["key"] == classes["key"]) & (sketches["id"] == classes["node"])).select("node", "n", "prefix", "parts")
-    postings = nodes.select("node", "n", "parts", F.posexplode("prefix").alias("at", "shingle"))
-    pivots = (
-        postings.groupBy("shingle")
-        .agg(F.min(F.struct("at", "node", "n")).alias("pivot"), F.count("*").alias("carriers"))
-        .where("carriers > 1")
-    )
-    shared = written(postings.join(pivots, "shingle"), "shared")
-    of_pivot = nodes.select(F.col("node").alias("pivot_node"), F.col("parts").alias("pivot_parts"))
-    with_pivot = shared.where("pivot.node <> node").select("node", "n", "parts", "at", "pivot", F.col("pivot.node").alias("pivot_node"))
-    with_pivot = with_pivot.join(of_pivot, "pivot_node").select(
-        F.struct("node", "n", "at", "parts").alias("x"),
-        F.struct("pivot.node", "pivot.n", "pivot.at", F.col("pivot_parts").alias("parts")).alias("y"),
-    )
-    stars = written(_pairs(with_pivot.where(_may_link(percent, "x", "y"))), "stars")
+    postings = nodes.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
+    carriers = postings.groupBy("shingle").agg(F.count("*").alias("carriers")).where("carriers > 1")
+    shared = written(postings.join(carriers, "shingle"), "shared")
+    x = F.struct("node", "n", "at").alias("x")
+    pivots = shared.groupBy("shingle").agg(F.min(F.struct("at", "node", "n")).alias("y"))
+    with_pivot = shared.select("shingle", x).join(pivots, "shingle").where("x.node <> y.node").where(_may_share(percent, "x", "y"))
+    parts = nodes.select("node", "parts")
+    stars = written(_pairs(with_pivot, parts, percent), "stars")
+
+    # Pairs beside those with the pivot need three carriers, and one of nearly the same length.
+    sizes = shared.where("carriers > 2").groupBy("shingle", "n").agg(F.count("*").alias("same"))
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    near = f"same > 1 OR 100 * lag >= {percent} * n OR 100 * n >= {percent} * lead"
+    sizes = sizes.select("shingle", "n", "same", F.lag("n").over(by_size).alias("lag"), F.lead("n").over(by_size).alias("lead")).where(near)
+    crowded = written(shared.join(sizes, ["shingle", "n"], "left_semi").join(pivots.selectExpr("shingle", "y.node AS pivot_node"), "shingle"), "crowded")
 
-    crowded = shared.where("carriers > 2")
     needed = stars.select(F.col("a").alias("id")).union(stars.select("b")).union(crowded.select("node")).distinct()
+    needed = written(needed, "needed")
+    if needed.count() <= BROADCAST_IDS:
+        needed = F.broadcast(needed)
     sets = written(named.join(needed, "id", "left_semi").mapInPandas(_sets(size), "node long, shingles array<long>"), "sets")
 
     links = written(_verified(stars, sets, percent), "links-pivot")
     groups = connected_components(links)
-    grouped = crowded.join(groups, "node", "left").select(
-        "shingle", F.col("pivot.node").alias("pivot_node"), F.struct("node", "n", "at", "parts").alias("x"), F.coalesce("component", "node").alias("component")
-    )
-    homes = grouped.where("x.node = pivot_node").select("shingle", F.col("component").alias("home")).distinct()
+    grouped = crowded.join(groups, "node", "left").select("shingle", "pivot_node", x, F.coalesce("component", "node").alias("component"))
+    homes = crowded.select("shingle", F.col("pivot_node").alias("node")).distinct().join(groups, "node", "left")
+    homes = homes.select("shingle", F.coalesce("component", "node").alias("home"))
     grouped = written(grouped.join(homes, "shingle").drop("pivot_node"), "grouped")
     outside = grouped.where("component <> home")
     inside = grouped.join(outside.select("shingle").distinct(), "shingle", "left_semi").select("shingle", F.col("x").alias("y"), F.col("component").alias("other"))
-    across = outside.join(inside, "shingle").where("component <> other AND (other = home OR x.node < y.node)").where(_may_link(percent, "x", "y"))
-    rest = _verified(written(_pairs(across), "rest"), sets, percent)
+    across = outside.join(inside, "shingle").where("component <> other AND (other = home OR x.node < y.node)").where(_may_share(percent, "x", "y"))
+    rest = _verified(written(_pairs(across, parts, percent), "rest"), sets, percent)
     groups = connected_components(links.union(rest))
 
     labels = classes.join(groups, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
@@ -187,8 +188,19 @@ def near_duplicate_groups(
     return found.select("id", F.col("n").cast("long").alias("n_shingles"), own.alias("component"))
 
 
-def _pairs(joined: DataFrame) -> DataFrame:
-    return joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+def _pairs(joined: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of ``joined``, once each, that pass the suffix filter.
+
+    A set's parts count its shingles by hash range, which bounds the overlap of
+    two sets from above.
+    """
+    pairs = joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    pairs = pairs.join(parts.select(F.col("node").alias("a"), F.col("parts").alias("p")), "a").join(
+        parts.select(F.col("node").alias("b"), F.col("parts").alias("q")), "b"
+    )
+    total = "aggregate({}, 0, (s, x) -> s + x)"
+    overlap = total.format("zip_with(p, q, (x, y) -> least(x, y))")
+    return pairs.where(f"{100 + percent} * {overlap} >= {percent} * ({total.format('p')} + {total.format('q')})").select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
