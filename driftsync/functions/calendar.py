@@ -69,7 +69,13 @@ def iso_week_bounds(d) -> tuple[Column, Column]:
     return monday, F.date_add(monday, 6)
 
 
+def whole(number: Column, divisor: int) -> Column:
+    """Whole-number division, exact for values that a double cannot hold."""
+    return F.call_function("div", number, F.lit(divisor).cast("long"))
+
+
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(whole(micros - F.pmod(micros, F.lit(micros_per_day)), micros_per_day).cast("int"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftsync.functions.rows import keys_present
+from driftsync.functions.rows import keys_present, version_order
 from driftsync.operators import calendar as cal
 from driftsync.operators import diff, dump, merge, quality
 from driftsync.plans.sync import sync_table
@@ -155,30 +155,21 @@ def sql_upsert_script_ledger(spark: SparkSession, root: str) -> DataFrame:
     return saved
 
 
-def approx_changed_lines(spark: SparkSession, root: str, fraction: float | None = None, min_sampled_rows: int = 2_000_000) -> DataFrame:
-    """Estimate of lines an upsert would insert or update, from a consistent sample of keys.
+def approx_changed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate of lines an upsert would insert or update, from 64-bit row hashes instead of rows.
 
-    Keys are sampled by a hash of the key, the same on both sides, so a
-    sampled key keeps all its versions and its destination row.  The fraction
-    defaults to one that keeps about ``min_sampled_rows`` source rows (all
-    rows for smaller extracts, where the estimate is exact).  Incomplete-key
-    rows are counted exactly.
+    Memos, which can be long, are shuffled only as part of a row hash, at any
+    size.  The estimate is off where versions of a line tie up to their memo and
+    differ in a later column, or where two rows share a hash.
     """
     src, dst = _src(spark, root), _dst(spark, root)
-    totals = src.agg(F.count(F.lit(1)).alias("src_rows"), F.count_if(~keys_present(LEDGER_KEY)).alias("null_keys")).first()
-    src_rows, null_keys = int(totals["src_rows"]), int(totals["null_keys"])
-    if fraction is None:
-        fraction = 1.0 if src_rows <= min_sampled_rows else min_sampled_rows / src_rows
-    if fraction >= 1.0:
-        s, d, scale = src, dst, 1.0
-    else:
-        buckets = 1 << 20
-        cut = int(fraction * buckets)
-        sampled = F.pmod(F.xxhash64(*[F.col(k) for k in LEDGER_KEY]), F.lit(buckets)) < F.lit(cut)
-        s, d, scale = src.where(sampled), dst.where(sampled), buckets / cut
-    keyed = s.where(keys_present(LEDGER_KEY))
-    merged = merge.merge_with_actions(d, keyed, LEDGER_KEY, order_by=LEDGER_ORDER)
-    changed = merged.agg(F.count_if(F.col(merge.ACTION_COL).isin("inserted", "updated")).alias("_c"))
-    return changed.select(
-        (F.col("_c") * F.lit(scale) + F.lit(null_keys)).cast("double").alias("changed_estimate"), F.lit(src_rows).cast("bigint").alias("src_rows")
+    row_hash = F.xxhash64(*src.columns).alias("_hash")
+    solo = F.when(keys_present(LEDGER_KEY), 0).otherwise(F.monotonically_increasing_id() + 1).alias("_solo")
+    ranking = [c for c in version_order(src.columns, LEDGER_KEY, LEDGER_ORDER) if c != "memo"]
+    narrow = src.select(*LEDGER_KEY, solo, F.struct(*ranking, row_hash).alias("_version"))
+    latest = narrow.groupBy(*LEDGER_KEY, "_solo").agg(F.max("_version").alias("_v"), F.count("*").alias("_rows"))
+    stored = dst.select(*LEDGER_KEY, F.xxhash64(*src.columns).alias("_stored"))
+    changed = F.count_if(F.col("_stored").isNull() | (F.col("_v._hash") != F.col("_stored")))
+    return latest.join(stored, LEDGER_KEY, "left").agg(
+        changed.cast("double").alias("changed_estimate"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("src_rows")
     )

@@ -9,6 +9,8 @@ its destination, and report the per-action counts of those writes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftsync.jobs.catalog import Catalogs
@@ -28,9 +30,11 @@ def run_core_sync(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Gate and sync the core tables into versioned destinations under ``target``."""
     c = Catalogs(spark, root)
     tasks = plan_work(
-        c.src_tables, c.dst_tables, c.src_columns, c.dst_columns, c.plan, schemas=[CORE], report_dir=f"{target}/_drift_report"
+        c.src_tables, c.dst_tables, c.src_columns, c.dst_columns, c.plan, schemas=[CORE], report_dir=f"{target}/_drift_report/{uuid.uuid4().hex[:12]}"
     )
-    tasks = [t for t in tasks if t.table_name in CORE_SNAPSHOTS]
+    unknown = [t.table_name for t in tasks if t.table_name not in CORE_SNAPSHOTS]
+    if unknown:
+        raise LookupError(f"no snapshot files are known for core tables {unknown}; nothing was written")
     for task in tasks:
         task.tie_breakers = TIE_BREAKERS.get(task.table_name, [])
     results = sync_tables(

@@ -86,33 +86,43 @@ def merge_with_actions(
     if not keys:
         return dst.withColumn(ACTION_COL, F.lit("retained")).unionByName(src.withColumn(ACTION_COL, F.lit("inserted")))
 
-    if resolve:
-        resolved = resolve_versions(src, keys, order_by, latest=(policy == OVERWRITE))
-    else:
-        resolved = src.where(keys_present(keys))
+    if policy == OVERWRITE:
+        return _overwritten(dst, src, keys, order_by, resolve)
+    resolved = resolve_versions(src, keys, order_by, latest=False) if resolve else src.where(keys_present(keys))
     s = resolved.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_s"))
-    keyed_dst = dst.where(keys_present(keys))
-    d = keyed_dst.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_d"))
+    # Kept destination rows only need to know whether the source has their key.
+    known = s.select(*keys, F.lit(True).alias("_known"))
+    action = F.when(F.col("_known"), "unchanged").otherwise("retained")
+    existing = dst.join(known, on=keys, how="left").select(*columns, action.alias(ACTION_COL))
+    new_keys = s.join(dst.where(keys_present(keys)).select(*keys).distinct(), on=keys, how="left_anti")
+    inserted = new_keys.select(*[F.col("_s")[c].alias(c) for c in columns], F.lit("inserted").alias(ACTION_COL))
+    appended = incomplete_key_rows(src, keys).withColumn(ACTION_COL, F.lit("inserted"))
+    return existing.unionByName(inserted).unionByName(appended)
 
-    # Destination rows, each with the source row of its key if there is one.  The
-    # destination is the streamed side of a left outer join, so adaptive execution
-    # can split a destination key that holds a large share of the rows.
-    src_row, dst_row = F.col("_s"), F.col("_d")
-    if policy == OVERWRITE:
-        row = F.coalesce(src_row, dst_row)
-        action = F.when(src_row.isNull(), "retained").when(src_row.eqNullSafe(dst_row), "unchanged").otherwise("updated")
+
+def _overwritten(dst: DataFrame, src: DataFrame, keys: list[str], order_by: list[str] | None, resolve: bool) -> DataFrame:
+    """The overwrite policy: one scan and one shuffle of each side, met in a full outer join.
+
+    A row with an incomplete key gets a number of its own beside the key, so it
+    meets no other row and such rows spread over all tasks.
+    """
+    columns = dst.columns
+    solo = F.when(keys_present(keys), F.lit(0).cast("long")).otherwise(F.monotonically_increasing_id() + 1).alias("_solo")
+    by = [*keys, "_solo"]
+    s = src.select(*columns, solo)
+    if resolve:
+        ranking = version_order(columns, keys, order_by)
+        s = s.groupBy(*by).agg(F.max(F.struct(*ranking)).alias("_v"))
+        s = s.select(*by, F.struct(*[(F.col(c) if c in keys else F.col("_v")[c]).alias(c) for c in columns]).alias("_s"))
     else:
-        row = dst_row
-        action = F.when(src_row.isNull(), "retained").otherwise("unchanged")
-    existing = d.join(s, on=keys, how="left").select(*[row[c].alias(c) for c in columns], action.alias(ACTION_COL))
-    # Source rows whose key the destination lacks.  The destination's keys are made
-    # distinct first, with a partial step in every task, so no key is hot here either.
-    new_keys = s.join(keyed_dst.select(*keys).distinct(), on=keys, how="left_anti")
-    inserted = new_keys.select(*[src_row[c].alias(c) for c in columns], F.lit("inserted").alias(ACTION_COL))
-    merged = existing.unionByName(inserted)
-    kept = incomplete_key_rows(dst, keys).withColumn(ACTION_COL, F.lit("retained"))
-    appended = incomplete_key_rows(src, keys).withColumn(ACTION_COL, F.lit("inserted"))
-    return merged.unionByName(kept).unionByName(appended)
+        s = s.select(*by, F.struct(*columns).alias("_s"))
+    d = dst.select(*columns, solo).select(*by, F.struct(*columns).alias("_d"))
+    src_row, dst_row = F.col("_s"), F.col("_d")
+    row = F.coalesce(src_row, dst_row)
+    action = (
+        F.when(src_row.isNull(), "retained").when(dst_row.isNull(), "inserted").when(src_row.eqNullSafe(dst_row), "unchanged").otherwise("updated")
+    )
+    return d.join(s, on=by, how="full").select(*[row[c].alias(c) for c in columns], action.alias(ACTION_COL))
 
 
 def upsert(dst: DataFrame, src: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:

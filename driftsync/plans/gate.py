@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from driftsync.operators import catalog as cat
 from driftsync.operators import diff
+from driftsync.session import new_run_dir
 
 PREVIEW_ROWS = 20
 
@@ -22,7 +23,7 @@ PREVIEW_ROWS = 20
 class DriftError(RuntimeError):
     """A sync was stopped because the catalogs disagree; nothing was written."""
 
-    def __init__(self, missing_tables: int, drifted_columns: int, report_path: str | None, preview: list):
+    def __init__(self, missing_tables: int, drifted_columns: int, report_path: str, preview: list):
         self.missing_tables = missing_tables
         self.drifted_columns = drifted_columns
         self.report_path = report_path
@@ -81,16 +82,17 @@ def compare_catalogs(
 
 
 def require_pass(comparison: Comparison, report_dir: str | None, skip_missing: bool = False) -> dict:
-    """Run the verdict; raise :class:`DriftError` (after saving the report) when it fails."""
+    """Run the verdict; raise :class:`DriftError` when it fails, after saving the whole report.
+
+    ``report_dir`` is a new folder; by default one under the session's work folder.
+    """
     verdict = comparison.verdict(skip_missing).first().asDict()
     if verdict["passed"]:
         return verdict
     report = comparison.report()
     if skip_missing:
         report = report.where(F.col("kind") == "column_drift")
-    if report_dir is not None:
-        report.write.mode("errorifexists").parquet(report_dir)
-        preview = [tuple(r) for r in report.sparkSession.read.parquet(report_dir).orderBy("kind", *diff.NAME_COLUMNS).take(PREVIEW_ROWS)]
-    else:
-        preview = [tuple(r) for r in report.orderBy("kind", *diff.NAME_COLUMNS).take(PREVIEW_ROWS)]
+    report_dir = report_dir or new_run_dir(report.sparkSession, "drift_report")
+    report.write.mode("errorifexists").parquet(report_dir)
+    preview = [tuple(r) for r in report.sparkSession.read.parquet(report_dir).orderBy("kind", *diff.NAME_COLUMNS).take(PREVIEW_ROWS)]
     raise DriftError(verdict["missing_tables"], verdict["drifted_columns"], report_dir, preview)

@@ -1,17 +1,17 @@
 """Table synchronisation: gate, work list, then one versioned write per table.
 
-Tables are written concurrently, each as its own job.  A table sync reads
+Tables are written concurrently, each as its own job, and commit in name order.  A table sync reads
 the destination's current version (or its initial snapshot), merges the
 resolved source into it on the table's key, and writes the merged rows as a
-new version that becomes current only after the write finished.  Per-action counts are observed during that same write, so each
-table costs one pass over source and destination and one shuffle per side.
+new version that becomes current only after the write finished.  Per-action counts are observed
+during that same write.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,15 +63,17 @@ def sync_table(
     *,
     conflict: str = merge.OVERWRITE,
     order_by: list[str] | None = None,
+    ready: Callable[[], object] | None = None,
 ) -> tuple[int, dict[str, int]]:
     """Merge ``src`` into ``dst`` and commit the result as the next version of ``dst_root``.
 
     Returns the committed version and the per-action counts of this write.
-    Repeated source keys are resolved before the write.
+    Repeated source keys are resolved before the write.  ``ready`` is called
+    between the write and the commit.
     """
     merged = merge.merge_with_actions(dst, src, keys, policy=conflict, order_by=order_by)
     observed, observation = merge.observe_actions(merged, f"sync_{uuid.uuid4().hex[:12]}")
-    version = snapshots.commit_version(observed, dst_root, rows=lambda: int(observation.get["rows"]))
+    version = snapshots.commit_version(observed, dst_root, rows=lambda: int(observation.get["rows"]), ready=ready)
     metrics = observation.get
     return version, {a: int(metrics[a]) for a in merge.ACTIONS}
 
@@ -124,24 +126,27 @@ def sync_tables(
 
     Up to ``max_concurrent`` tables are written at the same time, each as its
     own Spark job, so many small tables share the cluster instead of queueing.
-    Every table commits on its own: a failed write leaves that destination at
-    its previous version, tables already committed stay committed, and the
-    first failure is raised once the writes in flight have finished.
+    They commit in (schema, table) order, each on its own.  After a failed write
+    that destination and all later ones keep their previous versions, tables
+    already committed stay committed, and the failure is raised once the writes
+    in flight have finished.
     Rerunning the same input changes nothing but incomplete-key rows, which
     never conflict.
     """
     ordered = sorted(tasks, key=lambda t: (t.table_schema, t.table_name))
 
-    def run(task: TableTask) -> TableResult:
+    def run(task: TableTask, before: Future | None = None) -> TableResult:
         root = destination_root(task.table_schema, task.table_name)
         src = read_source(task.table_schema, task.table_name)
         dst = current_or_initial(spark, root, initial_destination(task.table_schema, task.table_name), src.schema)
-        version, counts = sync_table(src, dst, root, task.key_columns, conflict=task.conflict, order_by=task.order_by())
+        version, counts = sync_table(src, dst, root, task.key_columns, conflict=task.conflict, order_by=task.order_by(), ready=before.result if before else None)
         return TableResult(task.table_schema, task.table_name, version, counts)
 
     if max_concurrent <= 1 or len(ordered) <= 1:
         return [run(task) for task in ordered]
     with ThreadPoolExecutor(max_workers=min(max_concurrent, len(ordered))) as pool:
-        futures = [pool.submit(run, task) for task in ordered]
+        futures: list[Future] = []
+        for task in ordered:
+            futures.append(pool.submit(run, task, futures[-1] if futures else None))
         wait(futures)
     return [f.result() for f in futures]

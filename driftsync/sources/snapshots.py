@@ -91,7 +91,7 @@ def _write_marker(spark: SparkSession, folder: str, payload: dict) -> None:
         out.close()
 
 
-def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int | None = None, tag=None) -> int:
+def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int | None = None, tag=None, ready=None) -> int:
     """Write ``df`` as the next version of ``root`` and make it current.
 
     ``rows`` gives the written row count when the caller measures it during the
@@ -100,6 +100,8 @@ def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int |
     ``expected_rows`` is given and differs, the version is left uncommitted and
     an error is raised, so the previous version stays current.  ``tag`` (a dict,
     or a callable evaluated after the write) is stored in the commit marker.
+    ``ready`` is called once everything is written, just before the version
+    becomes current; if it raises, the version stays uncommitted.
     """
     spark = df.sparkSession
     taken = [v for v, _ in _versions(spark, root)]
@@ -114,5 +116,7 @@ def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int |
         raise RuntimeError(f"{folder}: wrote {rows} rows, expected {expected_rows}; not committed")
     if callable(tag):
         tag = tag()
+    if ready is not None:
+        ready()
     _write_marker(spark, folder, {"rows": rows, **(tag or {})})
     return version

@@ -18,11 +18,13 @@
 
 Every query writes its progress to a checkpoint folder; a restarted query
 resumes after the last committed micro-batch.  Writes made from
-``foreachBatch`` are tagged with the batch id and skipped when replayed.
+``foreachBatch`` are tagged with the query and batch id and skipped when
+replayed; a query with another checkpoint applies all its batches.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +55,19 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return reader.parquet(stream_path(spark, path))
 
 
-def _last_applied_batch(spark: SparkSession, root: str) -> int:
+def _applied_batches(spark: SparkSession, root: str) -> dict[str, int]:
+    """Last batch applied to a destination by each streaming query, from its newest commit marker."""
     version = snapshots.current_version(spark, root)
-    if version is None:
-        return -2
-    return int(snapshots.commit_info(spark, root, version).get("batch_id", -1))
+    return {} if version is None else snapshots.commit_info(spark, root, version).get("applied", {})
+
+
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave the query of this checkpoint: it survives restarts, and a new checkpoint has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 SOURCED = "_from_source"
+DIGEST = "_row_digest"
 
 
 def start_upsert(
@@ -88,7 +95,8 @@ def start_upsert(
     stored_schema = initial.select(*columns, F.lit(False).alias(SOURCED)).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _last_applied_batch(spark, dst_root) >= batch_id:
+        query, applied = _query_id(spark, checkpoint), _applied_batches(spark, dst_root)
+        if applied.get(query, -1) >= batch_id:
             return
         current = snapshots.read_current(spark, dst_root, stored_schema)
         merged = merge_newer(current, batch.select(*columns), keys, ranking)
@@ -97,7 +105,7 @@ def start_upsert(
             observed,
             dst_root,
             rows=lambda: int(observation.get["rows"]),
-            tag=lambda: {"batch_id": batch_id, "actions": {a: int(observation.get[a]) for a in merge.ACTIONS}},
+            tag=lambda: {"batch_id": batch_id, "applied": {**applied, query: batch_id}, "actions": {a: int(observation.get[a]) for a in merge.ACTIONS}},
         )
 
     writer = stream.select(*columns).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -146,8 +154,13 @@ def batch_action_counts(spark: SparkSession, dst_root: str) -> list[tuple[int, s
 
 
 def start_dedupe(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Each distinct row once, into an exactly-once Parquet sink; repeats in later batches dropped."""
-    writer = stream.dropDuplicates().writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    """Each distinct row once, into an exactly-once Parquet sink; repeats in later batches dropped.
+
+    The query's state holds a 256-bit digest per distinct row, not the row.
+    """
+    parts = [F.coalesce(F.concat(F.char_length(F.col(c).cast("string")), F.lit(":"), F.col(c).cast("string")), F.lit("-")) for c in stream.columns]
+    distinct = stream.withColumn(DIGEST, F.unhex(F.sha2(F.concat(*parts), 256))).dropDuplicates([DIGEST]).drop(DIGEST)
+    writer = distinct.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start(out_path)
 
 
@@ -160,10 +173,11 @@ def start_week_counts(stream: DataFrame, date_col: str, out_root: str, checkpoin
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if _last_applied_batch(spark, out_root) >= batch_id:
+        query, applied = _query_id(spark, checkpoint), _applied_batches(spark, out_root)
+        if applied.get(query, -1) >= batch_id:
             return
         table = batch.select("year", "week_of_year", year_week(F.col("first_day")).alias("year_week"), "lines", "first_day", "last_day")
-        snapshots.commit_version(table, out_root, tag={"batch_id": batch_id})
+        snapshots.commit_version(table, out_root, tag={"batch_id": batch_id, "applied": {**applied, query: batch_id}})
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

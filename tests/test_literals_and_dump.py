@@ -1,6 +1,8 @@
 """SQL literal rendering and INSERT script export."""
 
 from __future__ import annotations
+from driftsync.functions.calendar import utc_date
+from pyspark.sql import types as T
 
 import datetime as dt
 import decimal
@@ -115,3 +117,10 @@ def test_sql_dump_job_covers_every_account(spark):
     root = data_dir("sf0.001")
     out = sql_dump_accounts(spark, root)
     assert out.agg(F.sum("tuples")).first()[0] == read_table(spark, root, "account_src").count()
+
+
+def test_timestamps_far_from_now_are_exact(spark):
+    texts = ["9999-12-31 23:59:59.999999", "1969-12-31 23:59:59.000001", "0001-01-01 00:00:00.000000"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.col("t").cast("timestamp").alias("ts"))
+    found = frame.select("t", sql_literal(F.col("ts"), T.TimestampType()), utc_date("ts").cast("string")).collect()
+    assert [tuple(r) for r in found] == [(t, f"'{t}'", t[:10]) for t in texts]

@@ -107,13 +107,23 @@ def test_upsert_laws(spark, dst_rows, src_rows):
     assert sum(c.values()) == once.count()
 
 
-def test_hot_destination_key_is_joined_on_a_splittable_side(spark):
-    # One destination key holds most rows; every copy meets the single source row.
+def test_rows_sharing_a_destination_key_all_meet_the_source_row(spark):
     dst = spark.createDataFrame([(7, "old", i) for i in range(60)] + [(8, "h", 1), (None, "n", 2)], SHAPE)
     src = spark.createDataFrame([(7, "new", 0), (7, "new", 0), (9, "i", 3)], SHAPE)
     merged = merge.merge_with_actions(dst, src, ["id"])
     assert counts(merge.action_counts(merged)) == {"inserted": 1, "updated": 60, "unchanged": 0, "retained": 2}
     assert rows(merge.upsert(dst, src, ["id"])) == sorted([(7, "new", 0)] * 60 + [(8, "h", 1), (None, "n", 2), (9, "i", 3)], key=repr)
-    # No full outer join: adaptive execution can split skewed partitions of a left outer join only.
-    plan = merged._jdf.queryExecution().executedPlan().toString()
-    assert "FullOuter" not in plan and "LeftAnti" in plan
+
+
+def test_overwrite_scans_and_shuffles_each_side_once(spark, scratch):
+    sides = []
+    for name, data in (("dst", DST), ("src", SRC)):
+        spark.createDataFrame(data, SHAPE).write.parquet(f"{scratch}/{name}")
+        sides.append(spark.read.parquet(f"{scratch}/{name}"))
+    plan = merge.upsert(*sides, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_upsert_of_a_list_of_rows(spark):
+    dst = spark.createDataFrame(DST, SHAPE)
+    assert rows(merge.upsert_rows(dst, [(1, "A", 1), (6, "f", None)], ["id"])) == sorted([(1, "A", 1), *DST[1:], (6, "f", None)])

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from driftsync.jobs import ledger
+from driftsync.jobs import sync as core_sync
 from driftsync.jobs.catalog import Catalogs
 from driftsync.jobs.sync import run_core_sync
 from driftsync.plans.gate import DriftError, compare_catalogs, require_pass
-from driftsync.plans.sync import sync_table
+from driftsync.operators import merge
+from driftsync.plans.sync import TableTask, sync_table, sync_tables
 from driftsync.sources import snapshots
 from driftsync.sources.schemas import LEDGER, LEDGER_KEY, LEDGER_ORDER
 from driftsync.sources.tables import SchemaMismatch, read_declared, read_table
@@ -68,20 +74,21 @@ def test_gate_failure_raises_with_report_and_writes_nothing(spark, scratch):
 def test_core_sync_fails_before_any_write_when_core_drifts(spark, scratch):
     root = data_dir("sf0.001")
     # Made-up drift: the source copy of the core catalog renames one account column.
-    import shutil
-    from pathlib import Path
-
     altered = Path(scratch) / "altered"
-    shutil.copytree(root, altered)
+    altered.mkdir()
+    for table in Path(root).iterdir():
+        if table.name != "source_column_catalog.parquet":
+            (altered / table.name).symlink_to(table)
     cols = read_table(spark, root, "source_column_catalog").withColumn(
         "column_name", F.when(F.col("column_name") == "holder_name", F.lit("holder")).otherwise(F.col("column_name"))
     )
     target = altered / "source_column_catalog.parquet"
-    shutil.rmtree(target) if target.is_dir() else target.unlink()
     cols.coalesce(1).write.parquet(str(target))
     out = f"{scratch}/dest"
-    with pytest.raises(DriftError):
-        run_core_sync(spark, str(altered), out)
+    for _ in range(2):  # a second failed run into the same folder reports the drift too
+        with pytest.raises(DriftError) as err:
+            run_core_sync(spark, str(altered), out)
+        assert spark.read.parquet(err.value.report_path).count() > 0
     assert snapshots.current_version(spark, f"{out}/core/account") is None
     assert snapshots.current_version(spark, f"{out}/core/ledger") is None
 
@@ -104,3 +111,38 @@ def test_declared_read_rejects_other_schemas(spark, scratch):
     with pytest.raises(SchemaMismatch) as err:
         read_declared(spark, path, LEDGER)
     assert "memo" in str(err.value) and "batch_no" in str(err.value)
+
+
+def test_tables_commit_in_name_order_even_if_the_first_is_slow(spark, scratch):
+    committed = []
+    frame = spark.createDataFrame([(1, "a")], "id int, v string")
+    tasks = [TableTask("core", name, ["id"]) for name in ("c", "a", "b")]
+
+    def source(schema, table):
+        if table == "a":
+            time.sleep(3)
+        return frame
+
+    results = sync_tables(spark, tasks, source, lambda s, t: f"{scratch}/{t}", lambda s, t: frame)
+    for name in ("a", "b", "c"):
+        marker = Path(snapshots.version_path(f"{scratch}/{name}", 1)) / snapshots.MARKER
+        committed.append(marker.stat().st_mtime_ns)
+    assert committed == sorted(committed) and [r.table_name for r in results] == ["a", "b", "c"]
+
+
+def test_core_table_without_snapshot_files_stops_the_sync(spark, scratch, monkeypatch):
+    monkeypatch.delitem(core_sync.CORE_SNAPSHOTS, "ledger")
+    with pytest.raises(LookupError):
+        run_core_sync(spark, data_dir("sf0.001"), scratch)
+    assert snapshots.current_version(spark, f"{scratch}/core/account") is None
+
+
+def test_estimate_of_changed_lines_is_within_two_percent(spark, scratch):
+    # Made up: a destination that already took the extract, but for a few lines.
+    root = data_dir("sf0.01")
+    taken = merge.upsert(read_table(spark, root, "ledger_dst"), read_table(spark, root, "ledger_src").where("line_no IS NOT NULL"), LEDGER_KEY, LEDGER_ORDER)
+    taken.where("pmod(xxhash64(entry_id, line_no), 500) > 0").write.parquet(f"{scratch}/ledger_dst.parquet")
+    (Path(scratch) / "ledger_src.parquet").symlink_to(Path(root) / "ledger_src.parquet")
+    for folder in (root, scratch):
+        exact = sum(r.rows for r in ledger.upsert_counts_ledger(spark, folder).collect() if r.action in ("inserted", "updated"))
+        assert ledger.approx_changed_lines(spark, folder).first().changed_estimate == pytest.approx(exact, rel=0.02)

@@ -97,3 +97,14 @@ def test_stream_upsert_late_older_version_and_initial_rows(spark, scratch):
     counts = {(b, a): n for b, a, n in streams.batch_action_counts(spark, target)}
     assert {a: counts[(0, a)] for a in merge.ACTIONS} == {"inserted": 0, "updated": 1, "unchanged": 0, "retained": 2}
     assert {a: counts[(1, a)] for a in merge.ACTIONS} == {"inserted": 1, "updated": 1, "unchanged": 1, "retained": 1}
+
+
+def test_two_extracts_with_their_own_checkpoints_both_reach_the_destination(spark, scratch):
+    shape = "id int, v int, s string"
+    initial = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], shape)
+    for number, arrivals in enumerate([[(1, 2, "A")], [(2, 2, "B"), (3, 1, "new")]]):
+        spark.createDataFrame(arrivals, shape).write.parquet(f"{scratch}/extract{number}")
+        stream = streams.read_stream(spark, f"{scratch}/extract{number}", initial.schema)
+        streams.run_to_end(streams.start_upsert(stream, initial, f"{scratch}/dest", ["id"], ["v"], f"{scratch}/ck{number}"))
+    final = sorted(tuple(r) for r in snapshots.read_current(spark, f"{scratch}/dest", initial.schema).collect())
+    assert final == [(1, 2, "A"), (2, 2, "B"), (3, 1, "new")]
