@@ -9,7 +9,6 @@ fitted on the labelled documents, turns the bytes saved into a score.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from math import log, log1p
 from typing import NamedTuple
@@ -60,20 +59,33 @@ def _savings(model: Model) -> Callable[[str | None], tuple[float, float]]:
     return savings
 
 
-def _toxic_words(toxic: list[list[str]], ordinary: list[list[str]], ratio: float, evidence: float) -> list[str]:
+def _neighbours(texts: list[str], vocabulary: dict[str, int]) -> np.ndarray:
+    """How many different words stand before each word; new words join the vocabulary."""
+    pairs = [np.empty(0, np.int64)]
+    for text in texts:
+        ids = np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in text.split()), np.int64)
+        pairs.append(np.unique(ids << 32 | np.concatenate([[(1 << 32) - 1], ids[:-1]])[: len(ids)]))
+    return np.bincount(np.unique(np.concatenate(pairs)) >> 32)
+
+
+def _toxic_words(toxic: list[str], ordinary: list[str], ratio: float, evidence: float) -> list[str]:
     """Each over-represented word, once per different word before it.
 
     Counting neighbours instead of occurrences keeps copied passages from
     making their words look typical.
     """
-    (t, tn), (o, on) = ((Counter(w for w, _ in pairs), max(1, len(pairs))) for pairs in ({p for d in docs for p in zip(d, ["", *d])} for docs in (toxic, ordinary)))
+    vocabulary: dict[str, int] = {}
+    in_toxic = _neighbours(toxic, vocabulary)
+    in_ordinary = np.pad(_neighbours(ordinary, vocabulary), (0, len(vocabulary)))
+    tn, on = max(1, int(in_toxic.sum())), max(1, int(in_ordinary.sum()))
 
     def surprise(a: int, b: int) -> float:
         part = lambda k, n, p: k * log(max(p, 1e-12)) + (n - k) * log(max(1 - p, 1e-12))
         both = (a + b) / (tn + on)
         return 2 * (part(a, tn, a / tn) + part(b, on, b / on) - part(a, tn, both) - part(b, on, both))
 
-    return [w for w, n in sorted(t.items()) if n * on > ratio * o[w] * tn and surprise(n, o[w]) > evidence for _ in range(n)]
+    counts = ((w, int(in_toxic[k]), int(in_ordinary[k])) for w, k in sorted(vocabulary.items()) if k < len(in_toxic))
+    return [w for w, t, o in counts if t * on > ratio * o * tn and surprise(t, o) > evidence for _ in range(t)]
 
 
 def _fitted(features: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
@@ -101,7 +113,7 @@ def train_toxicity(
     if rows["toxic"].nunique() < 2:
         return None
     plain = {kind: [_plain(t) for t in rows["text"][rows["toxic"] == kind]] for kind in (True, False)}
-    words = [f" {w} ".encode() for w in _toxic_words([p.split() for p in plain[True]], [p.split() for p in plain[False]], 5.0, 25.0)]
+    words = [f" {w} ".encode() for w in _toxic_words(plain[True], plain[False], 5.0, 25.0)]
     order = np.random.Generator(np.random.PCG64(7))
     groups = [b"".join(words[k] for k in pick) for pick in np.array_split(order.permutation(len(words)), max(1, len(words) // 8))]
     windows = [w for p in plain[False] for w in _windows(p)]
