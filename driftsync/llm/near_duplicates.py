@@ -26,27 +26,25 @@ from driftsync.llm.components import connected_components
 from driftsync.llm.shingles import shingle_set
 from driftsync.session import new_run_dir
 
-CELLS = 1 << 20
-SLICE = 1 << 10
+CELLS = 1 << 24
+SLICE = 1 << 16
 PARTS = 16
 #: Ids of documents to compare are broadcast up to this many (32 MB), and shuffled beyond.
 BROADCAST_IDS = 1 << 21
 
 
 def _counts(size: int) -> Callable:
-    """Per task: how many of its documents have a shingle in each hash cell."""
+    """Per task: how many of its documents have a shingle in each hash cell, for the cells in use."""
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for text in batch["text"]:
-                cells = (shingle_set(text, size) & np.uint64(CELLS - 1)).astype(np.int64)
-                if len(cells) > CELLS // 8:
-                    total += np.bincount(cells, minlength=CELLS)
-                else:
-                    np.add.at(total, cells, 1)
-        for k in np.flatnonzero(total.reshape(-1, SLICE).any(axis=1)):
-            yield pd.DataFrame({"slice": [k], "counts": [total[k * SLICE : (k + 1) * SLICE].tobytes()]})
+                np.add.at(total, (shingle_set(text, size) & np.uint64(CELLS - 1)).astype(np.int64), 1)
+        for k, part in enumerate(total.reshape(-1, SLICE)):
+            used = np.flatnonzero(part)
+            if len(used):
+                yield pd.DataFrame({"slice": [k], "cells": [used.astype(np.uint16).tobytes()], "counts": [part[used].tobytes()]})
 
     return counts
 
@@ -54,8 +52,8 @@ def _counts(size: int) -> Callable:
 def _sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for k, counts in zip(batch["slice"], batch["counts"]):
-            total[k] = total.get(k, 0) + np.frombuffer(counts, np.int64)
+        for k, cells, counts in zip(batch["slice"], batch["cells"], batch["counts"]):
+            total.setdefault(k, np.zeros(SLICE, np.int64))[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint32)
     for k, counts in total.items():
         level = np.minimum(255, 6 * np.log2(counts + 1)).astype(np.uint8)
         yield pd.DataFrame({"slice": [k], "levels": [level.tobytes()]})
@@ -68,7 +66,7 @@ def shingle_levels(texts: DataFrame, size: int) -> np.ndarray:
     broadcast.  It only orders the shingles: shingles that share a cell change
     which ones come first, never which documents are linked.
     """
-    partial = texts.mapInPandas(_counts(size), "slice long, counts binary")
+    partial = texts.mapInPandas(_counts(size), "slice long, cells binary, counts binary")
     levels = np.zeros(CELLS, np.uint8)
     for row in partial.repartition("slice").mapInPandas(_sums, "slice long, levels binary").toLocalIterator():
         levels[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] = np.frombuffer(row["levels"], np.uint8)
