@@ -23,7 +23,7 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_ESCAPED = re.compile(r"[^\s%\\]*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4})\S*")
+_ESCAPED = re.compile(r"(?<![^\s%\\])[^\s%\\]*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4})\S*")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 _CODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 _TEXT = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f�]+")
