@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftsync.operators import catalog as cat
-from driftsync.operators import diff
+from driftsync.operators import diff, history, statements
 from driftsync.plans.gate import compare_catalogs
 from driftsync.sources.tables import read_table
 
@@ -194,6 +194,28 @@ def table_pairs_from_columns(spark: SparkSession, root: str) -> DataFrame:
     return cat.table_pairs_from_columns(Catalogs(spark, root).src_columns)
 
 
+def table_upsert_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Per table to sync, the parameterised upsert statement for its conflict policy."""
+    c = Catalogs(spark, root)
+    return statements.upsert_statements(cat.work_list(c.writable(), c.plan, c.src_columns), c.src_columns)
+
+
+def drift_repair_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Per missing or drifted base table, the statement that brings the destination's columns in line."""
+    c = Catalogs(spark, root)
+    cmp = c.compare()
+    base = cat.base_tables(cmp.scoped_tables).select(*diff.PAIR).distinct()
+    missing, drifted = (found.join(base, diff.PAIR, "left_semi") for found in (cmp.missing, cmp.drift))
+    return statements.repair_statements(missing, drifted, c.src_columns, c.dst_columns)
+
+
+def catalog_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Tables and columns that changed on the source server since the first catalog export."""
+    c = Catalogs(spark, root)
+    tables, columns = (read_table(spark, root, f"{kind}_catalog_later").where("server = 'source'") for kind in ("table", "column"))
+    return history.catalog_changes(c.src_tables, tables, c.src_columns, columns)
+
+
 SNAPSHOT_FILES = ["account_src", "account_dst", "ledger_src", "ledger_dst"]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from driftsync.functions.rows import keys_present, version_order
 from driftsync.operators import calendar as cal
-from driftsync.operators import diff, dump, merge, quality
+from driftsync.operators import diff, dump, history, merge, quality
 from driftsync.plans.sync import sync_table
 from driftsync.session import new_run_dir
 from driftsync.sources import snapshots
@@ -173,3 +173,15 @@ def approx_changed_lines(spark: SparkSession, root: str) -> DataFrame:
     return latest.join(stored, LEDGER_KEY, "left").agg(
         changed.cast("double").alias("changed_estimate"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("src_rows")
     )
+
+
+def ledger_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each ledger line on either side, with the time span in which it held."""
+    rows = _src(spark, root).unionByName(_dst(spark, root)).where("line_no IS NOT NULL")
+    return history.version_spans(rows, LEDGER_KEY, "updated_at", ["batch_no"])
+
+
+def account_week_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly statement per account and currency from the ledger as it stands after an upsert."""
+    merged = merge.upsert(_dst(spark, root), _src(spark, root), LEDGER_KEY, order_by=LEDGER_ORDER)
+    return history.weekly_balances(merged, ["acct_id", "currency"], "posted_on", "amount")

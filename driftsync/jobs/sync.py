@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftsync.jobs.catalog import Catalogs
 from driftsync.plans.sync import counts_frame, plan_work, sync_tables
 from driftsync.session import new_run_dir
-from driftsync.sources.schemas import LEDGER_ORDER
+from driftsync.sources.schemas import DECLARED, LEDGER_ORDER, SYNC_PLAN
 from driftsync.sources.tables import read_table
 
 CORE = "core"
@@ -50,3 +50,32 @@ def run_core_sync(spark: SparkSession, root: str, target: str) -> DataFrame:
 def sync_core_tables(spark: SparkSession, root: str) -> DataFrame:
     """The whole core sync into a fresh destination folder; eight rows of (table, action, rows)."""
     return run_core_sync(spark, root, new_run_dir(spark, "sync_core_tables"))
+
+
+def run_schema_sync(spark: SparkSession, root: str, target: str, schema: str) -> DataFrame:
+    """Gate and sync every base table of ``schema``, found by name: ``<schema>_<table>_src`` goes into ``<schema>_<table>_dst``.
+
+    A table's key is its primary key in the source catalog; a table without one
+    is appended to.  A table without both snapshots stops the sync before any write.
+    """
+    tables, columns = (read_table(spark, root, f"{kind}_catalog_later") for kind in ("table", "column"))
+    sides = [frame.where(f"server = '{server}'").drop("server") for frame in (tables, columns) for server in ("source", "dest")]
+    report = f"{target}/_drift_report/{uuid.uuid4().hex[:12]}"
+    tasks = plan_work(*sides, spark.createDataFrame([], SYNC_PLAN), schemas=[schema], report_dir=report)
+    unknown = [t.table_name for t in tasks if not {f"{schema}_{t.table_name}_src", f"{schema}_{t.table_name}_dst"} <= DECLARED.keys()]
+    if unknown:
+        raise LookupError(f"no snapshot files are known for tables {unknown} of schema {schema}; nothing was written")
+    snapshots = {(t.table_name, side): read_table(spark, root, f"{schema}_{t.table_name}_{side}") for t in tasks for side in ("src", "dst")}
+    results = sync_tables(
+        spark,
+        tasks,
+        read_source=lambda _, table: snapshots[table, "src"],
+        destination_root=lambda _, table: f"{target}/{schema}/{table}",
+        initial_destination=lambda _, table: snapshots[table, "dst"],
+    )
+    return counts_frame(spark, results)
+
+
+def sync_schema_tables(spark: SparkSession, root: str, schema: str = "desk") -> DataFrame:
+    """The sync of one whole schema into a fresh destination folder; four rows of (table, action, rows) per table."""
+    return run_schema_sync(spark, root, new_run_dir(spark, "sync_schema_tables"), schema)

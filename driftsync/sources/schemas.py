@@ -88,6 +88,29 @@ LEDGER = T.StructType(
     ]
 )
 
+DESK_RATE = T.StructType(
+    [
+        T.StructField("desk_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("rate", T.DecimalType(9, 4)),
+        T.StructField("label", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
+
+DESK_VISIT = T.StructType(
+    [
+        T.StructField("desk_id", T.LongType()),
+        T.StructField("acct_id", T.LongType()),
+        T.StructField("visited_at", T.TimestampType()),
+        T.StructField("minutes", T.IntegerType()),
+        T.StructField("remark", T.StringType()),
+    ]
+)
+
+# Later exports hold both servers' catalogs in one table, told apart by this column.
+SERVER = T.StructField("server", T.StringType())
+
 ACCOUNT_KEY = ["acct_id"]
 LEDGER_KEY = ["entry_id", "line_no"]
 # Version order of ledger lines: later updated_at wins, then the later batch.
@@ -116,4 +139,10 @@ DECLARED = {
     "account_dst": ACCOUNT,
     "ledger_src": LEDGER,
     "ledger_dst": LEDGER,
+    "column_catalog_later": T.StructType([SERVER, *COLUMN_CATALOG]),
+    "table_catalog_later": T.StructType([SERVER, *TABLE_CATALOG]),
+    "desk_rate_src": DESK_RATE,
+    "desk_rate_dst": DESK_RATE,
+    "desk_visit_src": DESK_VISIT,
+    "desk_visit_dst": DESK_VISIT,
 }
