@@ -100,6 +100,15 @@ def sql_dump_accounts(spark: SparkSession, root: str) -> DataFrame:
     return _written_script(spark, statements, "sql_dump_accounts")
 
 
+def sql_dump_round_trip_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The account table restored from its exported script alone: an empty table filled by the script's inserts."""
+    src, _ = _sides(spark, root)
+    script = f"{new_run_dir(spark, 'sql_dump_round_trip_accounts')}/script"
+    dump.write_script(dump.insert_statements(src, ACCOUNT_TABLE, on_conflict=dump.KEEP_EXISTING), script)
+    inserted = dump.read_script(spark, script, ACCOUNT_TABLE, ACCOUNT)
+    return merge.insert_if_absent(spark.createDataFrame([], ACCOUNT), inserted, ACCOUNT_KEY)
+
+
 def _written_script(spark: SparkSession, statements: DataFrame, name: str) -> DataFrame:
     """Persist statements, write them as text files, and return them read back."""
     run = new_run_dir(spark, name)

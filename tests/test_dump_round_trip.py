@@ -142,6 +142,40 @@ def test_row_literals_parse_back_to_their_rows(spark, folder):
     assert got == expected
 
 
+def test_script_restores_every_type_and_odd_text(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from driftsync.operators import dump
+
+    # Made-up rows: texts that look like SQL, like the end of a statement, or like other literals.
+    texts = ["", " ", "null", "None", "a'b", "''", "\\", "\\'", "\n-- '\n", "\n-- ", "x');\nINSERT INTO `s`.`t` VALUES (1, 'y", "é😀, (1)", "-- '\r\n", "z'" * 50000, None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select(
+        "k", "t",
+        F.expr("CAST(k - 5 AS decimal(12,2)) / 4").cast("decimal(12,2)").alias("d"),
+        F.expr("timestamp_micros(k * 86399999999 - 3)").alias("at"),
+        F.expr("date_add(DATE'1969-12-30', k)").alias("day"),
+        F.expr("if(k = 3, NULL, k % 2 = 0)").alias("even"),
+        F.expr("encode(t, 'UTF-8')").alias("raw"),
+        F.expr("k / 3e9").alias("x"),
+    )
+    table = ("s", "t")
+    for batch_rows in (1, 4):
+        script = f"{scratch}/script-{batch_rows}"
+        dump.write_script(dump.insert_statements(rows.coalesce(2), table, batch_rows=batch_rows), script)
+        restored = dump.read_script(spark, script, table, rows.schema)
+        assert sorted(restored.collect()) == sorted(rows.collect())
+    with pytest.raises(Exception, match="does not fill"):
+        dump.read_script(spark, script, ("s", "other"), rows.schema).collect()
+
+
+def test_empty_script_restores_no_rows(spark, scratch):
+    from driftsync.operators import dump
+
+    rows = spark.createDataFrame([], "k int, t string")
+    dump.write_script(dump.insert_statements(rows, ("s", "t")), f"{scratch}/script")
+    assert dump.read_script(spark, f"{scratch}/script", ("s", "t"), rows.schema).collect() == []
+
+
 def test_parser_reads_every_literal_form():
     # Made-up statement covering each literal form the exporter writes.
     text = "INSERT INTO `core`.`t` (`a`, `b``c`, `d`) VALUES (null, 'it''s \\\\ ok', X'00FF'), (-1.50, TRUE, '2024-01-31') ON DUPLICATE KEY UPDATE `a`=`a`;"
