@@ -72,13 +72,13 @@ def _marked(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> Data
     return named.join(removed, same, "left").select("doc", "id", "text", F.coalesce("removed", none).alias("removed"))
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3) -> DataFrame:
     """(id, text, removed) per row of ``docs``: the text without lines seen earlier, and their original spans.
 
     Lines equal after lower-casing and joining words by one space are copies.
     The first by (id, position) stays.  Lines of fewer than ``min_words`` words
-    are never units: short phrases recur in unrelated texts.  ``removed`` holds
-    code-point offsets (stop exclusive) into the text as given.
+    are never units: fragments of one or two words recur in unrelated texts.
+    ``removed`` holds code-point offsets (stop exclusive) into the text as given.
 
     Null texts stay null with nothing removed, and empty texts stay empty.  Rows
     that repeat both id and text are one document and are cut alike.  A null id
@@ -88,7 +88,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return marked.select("id", _cut("text", "removed.start", "removed.stop").alias("text"), "removed")
 
 
-def cut_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10) -> DataFrame:
+def cut_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3) -> DataFrame:
     """``docs`` with all its columns and rows, and ``text_col`` as :func:`remove_repeated_lines` leaves it."""
     cut = _cut("text", "removed.start", "removed.stop")
     marked = _marked(docs, id_col, text_col, min_words).select("doc", cut.alias("text"))

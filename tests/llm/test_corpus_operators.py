@@ -76,6 +76,13 @@ def test_later_copies_of_a_line_go_and_their_places_stay_known(spark):
     assert found == {1: (rows[0][1], []), 2: ("é", [(2, 2 + n)]), 3: ("short line", [(0, n), (n + 1, 2 * n + 1)]), 4: ("short line", [])}
 
 
+def test_short_repeated_lines_go_but_fragments_stay(spark):
+    line = "Released under the MIT license."
+    rows = [(1, f"one text\n{line}\nThe end"), (2, f"another text\n{line}\nThe end")]
+    found = {r.id: r.text for r in repeated_lines.remove_repeated_lines(table(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "another text\nThe end"}
+
+
 def test_windows_hold_every_piece_once_without_conflicts(spark):
     rng = random.Random(3)
     rows = [(k, chr(97 + k % 7) * rng.randrange(1, 250), f"s{min(rng.randrange(6), 3)}", "", 0) for k in range(400)]
