@@ -1,7 +1,12 @@
-"""Removal of lines that already occurred in an earlier document.
+"""Removal of lines and long passages that already occurred in an earlier document.
 
 Lines are normalised and hashed, the hashes are grouped over the whole corpus,
 the earliest occurrence stays and every later one is cut out of its text.
+
+Passages of ``RUN`` words are compared at every word position, wherever they
+stand in a line.  To keep this small, a first grouping holds only seeds: the
+least hash of ``SEED`` words in every window that spans ``RUN`` words.  Equal
+passages have equal seeds, so only places around a repeated seed are hashed in full.
 """
 
 from __future__ import annotations
@@ -9,87 +14,175 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
+
+from driftsync.llm.shingles import run_hashes, word_hashes, word_places
+
+RUN, SEED = 50, 25
+#: In place of the end of a line: ``start`` is the number of the word where a seed or passage starts.
+WORDS = -1
+UNITS = "id long, version long, start int, stop int, high long, low long"
+CUT = StructType().add("text", "string").add("starts", ArrayType(IntegerType())).add("stops", ArrayType(IntegerType()))
+
+
+def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the seeds; every run of ``RUN`` words holds one that depends on the run alone."""
+    if len(words) < RUN:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = run_hashes(words, SEED)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, RUN - SEED + 1)
+    blocks = range(0, len(windows), 1 << 16)  # argmin copies its input
+    at = np.unique(np.concatenate([windows[k : k + (1 << 16)].argmin(axis=1) + np.arange(k, min(k + (1 << 16), len(windows))) for k in blocks]))
+    return at, hashes[at]
 
-UNITS = "id long, version long, start int, stop int, digest binary"
+
+def _frame(batch: pd.DataFrame, parts: list[tuple]) -> pd.DataFrame:
+    """Units of a batch from (row, starts, stops, high, low) of each part."""
+    rows = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts]).astype(np.int64)
+    frame = pd.DataFrame({"id": batch["id"].astype("Int64").take(rows).array, "version": batch["version"].take(rows).array})
+    for k, name in enumerate(("start", "stop", "high", "low"), 1):
+        kind = np.int32 if k < 3 else np.int64
+        frame[name] = np.concatenate([np.asarray(p[k]).astype(kind) for p in parts]) if parts else np.empty(0, kind)
+    return frame
 
 
 def _units(min_words: int):
     def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for id_, version, text in zip(batch["id"], batch["version"], batch["text"]):
-                start = 0
+            parts = []
+            for row, text in enumerate(batch["text"]):
+                start, starts, stops, digests = 0, [], [], []
                 for line in text.split("\n"):
                     words = line.lower().split()
                     if len(words) >= min_words:
-                        digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                        rows.append((id_, version, start, start + len(line), digest))
+                        digests.append(hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest())
+                        starts.append(start)
+                        stops.append(start + len(line))
                     start += len(line) + 1
-            frame = pd.DataFrame(rows, columns=["id", "version", "start", "stop", "digest"])
-            frame["id"] = frame["id"].astype("Int64")
-            yield frame
+                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                parts.append((row, starts, stops, halves[:, 0], halves[:, 1]))
+                at, hashes = _seeds(word_hashes(text))
+                parts.append((row, at, np.full(len(at), WORDS), hashes, np.zeros(len(at))))
+            yield _frame(batch, parts)
 
     return units
 
 
-@F.pandas_udf(StringType())
-def _cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
-    """Each text without its lines from ``starts`` to ``stops``, sorted, and without their line breaks."""
+def _covered(n: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Which of ``n`` places lie in any of the ranges."""
+    steps = np.zeros(n + 1, np.int64)
+    np.add.at(steps, starts, 1)
+    np.add.at(steps, stops, -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of all runs of ``RUN`` words around repeated seeds, save those that lie in removed lines altogether."""
+    for batch in batches:
+        parts = []
+        for row, (text, starts, stops) in enumerate(zip(batch["text"], batch["starts"], batch["stops"])):
+            words, seeds, lines = word_hashes(text), starts[stops == WORDS], stops != WORDS
+            wanted = _covered(len(words) - RUN + 1, np.maximum(seeds - (RUN - SEED), 0), np.minimum(seeds + 1, len(words) - RUN + 1))
+            if lines.any():
+                begins, _ = word_places(text)
+                gone = _covered(len(words), np.searchsorted(begins, starts[lines]), np.searchsorted(begins, stops[lines]))
+                stay = np.concatenate([[0], np.cumsum(~gone)])
+                wanted &= stay[RUN:] > stay[:-RUN]
+            at = np.flatnonzero(wanted)
+            parts.append((row, at, np.full(len(at), WORDS), run_hashes(words, RUN)[at], run_hashes(words, RUN, RUN)[at]))
+        yield _frame(batch, parts)
+
+
+@F.pandas_udf(CUT)
+def _cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+    """Each text without its repeats, and the places of these.
+
+    Whole lines go with their line breaks.  Within a line, the space after a
+    passage goes too, and a passage over several lines leaves one line break.
+    """
     out = []
     for text, begins, ends in zip(texts, starts, stops):
         if begins is None or not len(begins):
-            out.append(text)
+            out.append((text, [], []))
             continue
+        lines = ends != WORDS
+        spans = list(zip(begins[lines].tolist(), ends[lines].tolist()))
+        if not lines.all():
+            firsts, lasts = word_places(text)
+            at = begins[~lines]
+            spans += zip(firsts[at].tolist(), lasts[at + RUN - 1].tolist())
+        merged = []
+        for start, stop in sorted(spans):
+            if merged and start < merged[-1][1]:
+                merged[-1][1] = max(stop, merged[-1][1])
+            else:
+                merged.append([start, stop])
         kept, at = [], 0
-        for start, stop in zip(begins, ends):
+        for start, stop in merged:
             kept.append(text[at:start])
-            at = stop + 1
-        kept = "".join([*kept, text[at:]])
-        out.append(kept.removesuffix("\n") if at > len(text) else kept)
-    return pd.Series(out, dtype=object)
+            opens, closes = start == 0 or text[start - 1] == "\n", stop == len(text) or text[stop] == "\n"
+            if not opens and not closes and "\n" in text[start:stop]:
+                kept.append("\n")
+            at = stop if closes and not opens else stop + 1
+        left = "".join([*kept, text[at:]])
+        out.append((left.removesuffix("\n") if at > len(text) else left, [s for s, _ in merged], [s for _, s in merged]))
+    return pd.DataFrame(out, columns=["text", "starts", "stops"])
+
+
+def _repeated(units: DataFrame) -> DataFrame:
+    """The units whose hash occurs at more than one place, with the ``first`` place."""
+    place = F.struct("id", "version", "start")
+    first = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    return units.join(first.select("high", "low", "first"), ["high", "low"])
+
+
+def _with_places(named: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``named`` with the places ``found`` in each row's text, as the arrays ``starts`` and ``stops``."""
+    places = found.groupBy(F.col("id").alias("cut_id"), F.col("version").alias("cut_version")).agg(F.collect_set(F.struct("start", "stop")).alias("places"))
+    same = F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version"))
+    joined = named.join(places, same, how).drop("cut_id", "cut_version")
+    return joined.withColumn("starts", F.col("places.start")).withColumn("stops", F.col("places.stop")).drop("places")
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """(doc, id, text, removed): each row with the spans of its lines that an earlier row has."""
+    """(doc, id, cut): each row with its text less what an earlier row has, and the places of that."""
     named = docs.select(
         F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")
     )
-    units = named.where(F.col("text").isNotNull()).select("id", "version", "text").mapInPandas(_units(min_words), UNITS)
-    place = F.struct("id", "version", "start")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    removed = (
-        units.join(first.select("digest", "first"), "digest")
-        .where(~place.eqNullSafe(F.col("first")))
-        .groupBy(F.col("id").alias("cut_id"), F.col("version").alias("cut_version"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("removed"))
-    )
-    same = F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version"))
-    none = F.array().cast("array<struct<start:int,stop:int>>")
-    return named.join(removed, same, "left").select("doc", "id", "text", F.coalesce("removed", none).alias("removed"))
+    texts = named.where(F.col("text").isNotNull()).select("id", "version", "text")
+    later = ~F.struct("id", "version", "start").eqNullSafe(F.col("first"))
+    units = _repeated(texts.mapInPandas(_units(min_words), UNITS)).where((F.col("stop") == WORDS) | later).select("id", "version", "start", "stop")
+    seeded = _with_places(texts, units, "inner").where(F.array_contains("stops", WORDS))
+    overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version")) & (F.col("start") < F.col("first.start") + RUN)
+    passages = _repeated(seeded.mapInPandas(_runs, UNITS)).where(~overlaps).select("id", "version", "start", "stop")
+    found = _with_places(named, units.where(F.col("stop") != WORDS).unionByName(passages), "left")
+    return found.select("doc", "id", _cut("text", "starts", "stops").alias("cut"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3) -> DataFrame:
-    """(id, text, removed) per row of ``docs``: the text without lines seen earlier, and their original spans.
+    """(id, text, removed) per row of ``docs``: the text without lines and passages seen earlier, and their original spans.
 
     Lines equal after lower-casing and joining words by one space are copies.
     The first by (id, position) stays.  Lines of fewer than ``min_words`` words
     are never units: fragments of one or two words recur in unrelated texts.
-    ``removed`` holds code-point offsets (stop exclusive) into the text as given.
+    Passages of 50 words or more that also stand earlier go too, wherever in a
+    line they start; in them, only A-Z are lower-cased.  ``removed`` holds
+    code-point offsets (stop exclusive) into the text as given.
 
     Null texts stay null with nothing removed, and empty texts stay empty.  Rows
     that repeat both id and text are one document and are cut alike.  A null id
     ranks first.  An empty table gives an empty table.
     """
     marked = _marked(docs, id_col, text_col, min_words)
-    return marked.select("id", _cut("text", "removed.start", "removed.stop").alias("text"), "removed")
+    removed = F.arrays_zip(F.col("cut.starts").alias("start"), F.col("cut.stops").alias("stop"))
+    return marked.select("id", "cut.text", removed.alias("removed"))
 
 
 def cut_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3) -> DataFrame:
     """``docs`` with all its columns and rows, and ``text_col`` as :func:`remove_repeated_lines` leaves it."""
-    cut = _cut("text", "removed.start", "removed.stop")
-    marked = _marked(docs, id_col, text_col, min_words).select("doc", cut.alias("text"))
-    return marked.select(*(F.col("text").alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns))
+    marked = _marked(docs, id_col, text_col, min_words)
+    return marked.select(*(F.col("cut.text").alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns))

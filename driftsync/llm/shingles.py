@@ -53,6 +53,21 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code-point offsets where each word of :func:`word_hashes` starts and stops."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = np.concatenate([[False], ~_SPACE[np.minimum(codes, 255)], [False]])
+    turns = np.flatnonzero(inside[1:] != inside[:-1])
+    return turns[::2], turns[1::2]
+
+
+def run_hashes(words: np.ndarray, size: int, weights_from: int = 0) -> np.ndarray:
+    """One hash per run of ``size`` words, at every word; other weights give independent hashes."""
+    if len(words) < size:
+        return np.empty(0, np.uint64)
+    return _mix(np.lib.stride_tricks.sliding_window_view(words, size) @ _PLACE[weights_from : weights_from + size])
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words.
 

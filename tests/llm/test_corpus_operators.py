@@ -83,6 +83,23 @@ def test_short_repeated_lines_go_but_fragments_stay(spark):
     assert found == {1: rows[0][1], 2: "another text\nThe end"}
 
 
+def test_long_passages_go_wherever_they_start(spark):
+    rng = random.Random(8)
+    passage, short, own = (" ".join(f"{c}{rng.randrange(10**6)}" for _ in range(n)) for c, n in (("p", 50), ("s", 49), ("o", 60)))
+    head, *tail = passage.split(" ", 20)
+    broken = "\n".join([" ".join([head, *tail[:-1]]), tail[-1]])
+    rows = [(1, f"é one {passage} two {short} x"), (2, f"three {passage} four"), (3, f"five {short} six"), (4, f"seven {broken} eight"), (5, f"{own} {own} end")]
+    found = {r.id: (r.text, [tuple(s) for s in r.removed]) for r in repeated_lines.remove_repeated_lines(table(spark, rows)).collect()}
+    n, m = len(passage), len(own)
+    assert found == {
+        1: (rows[0][1], []),
+        2: ("three four", [(6, 6 + n)]),
+        3: (rows[2][1], []),
+        4: ("seven \neight", [(6, 6 + n)]),
+        5: (f"{own} end", [(m + 1, 2 * m + 1)]),
+    }
+
+
 def test_windows_hold_every_piece_once_without_conflicts(spark):
     rng = random.Random(3)
     rows = [(k, chr(97 + k % 7) * rng.randrange(1, 250), f"s{min(rng.randrange(6), 3)}", "", 0) for k in range(400)]
