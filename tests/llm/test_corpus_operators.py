@@ -180,6 +180,14 @@ def test_personal_data_equals_plain_regular_expressions(spark):
     assert "<iban>" in personal_data.mask_personal_data(table(spark, [(1, text)])).first().text
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Made-up sentences around the usual sample IBAN.
+    ibans = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]
+    rows = [(k, f"to {iban} {after}") for k, (iban, after) in enumerate(itertools.product(ibans, ["The account", "BIC COBADEFF", "12345", ""]))]
+    found = personal_data.find_personal_data(table(spark, rows)).collect()
+    assert {r.id: [rows[r.id][1][s.start : s.stop] for s in r.iban] for r in found} == {k: [ibans[k // 4]] for k, _ in rows}
+
+
 def test_pieces_equal_the_library_and_read_back(spark):
     from sentencepiece import SentencePieceProcessor
 
