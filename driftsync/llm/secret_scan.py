@@ -1,8 +1,8 @@
 """Search for secrets in texts, inside nested encodings too.
 
-A worklist starts with the text itself.  Each layer is scanned, and every token
-in it that decodes (URL escapes, Unicode escapes, base64, compressed bytes)
-becomes a new layer, until nothing new appears.
+A worklist starts with the text itself.  Each layer is scanned.  The layer with
+its URL and Unicode escapes decoded in place becomes a new one, and so does the
+text inside every base64 token, compressed or not, until nothing new appears.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import base64
 import binascii
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pandas as pd
 import zstandard
@@ -23,9 +23,8 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_ESCAPED = re.compile(r"(?<![^\s%\\])[^\s%\\]*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4})\S*")
+_ESCAPES = re.compile(r"\\u([0-9A-Fa-f]{4})|(?:%[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
-_CODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 _TEXT = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f�]+")
 #: Decompressed layers over this many bytes are not text that someone hid a secret in, but a bomb.
 LARGEST = 1 << 24
@@ -53,13 +52,29 @@ def _unpacked(data: bytes) -> bytes:
     return data
 
 
+def _unescaped(text: str) -> tuple[str, array]:
+    """``text`` with its URL and Unicode escapes decoded once, and where each character, and the end, was before."""
+    kept, places, at = [], array("q"), 0
+    for m in _ESCAPES.finditer(text):
+        kept.append(text[at : m.start()])
+        places.extend(range(at, m.start()))
+        at = m.start()
+        if m[1]:
+            kept.append(chr(int(m[1], 16)))
+            places.append(at)
+        else:
+            for c in bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "surrogateescape"):
+                stray = "\udc80" <= c <= "\udcff"
+                kept.append("\ufffd" if stray else c)
+                places.append(at)
+                at += 3 if stray else 3 * len(c.encode())
+        at = m.end()
+    places.extend(range(at, len(text) + 1))
+    return "".join([*kept, text[at:]]), places
+
+
 def _decoded(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, stop, text inside) of every token of ``text`` that decodes to text."""
-    if "%" in text or "\\u" in text:
-        for m in _ESCAPED.finditer(text):
-            plain = _CODE.sub(lambda c: chr(int(c[1], 16)), unquote(m[0]))
-            if plain != m[0]:
-                yield *m.span(), plain
+    """(start, stop, text inside) of every base64 token of ``text`` that decodes to text."""
     for m in _BASE64.finditer(text):
         token = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
@@ -71,20 +86,31 @@ def _decoded(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def scan_text(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """Secrets in the text as it stands, and those inside encoded tokens at any depth.
+    """Secrets in the text as it stands, and those that show once escapes and encoded tokens are decoded, at any depth.
 
-    A secret in an inner layer is placed at the outermost token that holds it.
+    Escapes are decoded in their surrounding text, so a secret may begin before
+    them; it is placed where its characters stood.  A secret in a base64 token
+    is placed at the outermost token that holds it.
     """
     text = text or ""
-    plain, hidden, seen = scan_layer(text), set(), {text}
-    work = list(_decoded(text))
+    plain, hidden, seen = scan_layer(text), set(), set()
+    work = [(text, None, None)]  # a layer, and either its characters' places in the text or the token that holds it
     while work:
-        start, stop, layer = work.pop()
-        if (start, stop, layer) in seen:
-            continue
-        seen.add((start, stop, layer))
-        hidden.update((kind, start, stop) for kind, _, _ in scan_layer(layer))
-        work.extend((start, stop, inside) for _, _, inside in _decoded(layer))
+        layer, places, token = work.pop()
+
+        def placed(start: int, stop: int) -> tuple[int, int]:
+            return token or ((places[start], places[stop]) if places else (start, stop))
+
+        if layer is not text:
+            hidden.update((kind, *placed(start, stop)) for kind, start, stop in scan_layer(layer))
+        for start, stop, inside in _decoded(layer):
+            found = (*placed(start, stop), inside)
+            if found not in seen:
+                seen.add(found)
+                work.append((inside, None, found[:2]))
+        if _ESCAPES.search(layer):
+            plainer, before = _unescaped(layer)
+            work.append((plainer, None if token else array("q", (places[k] for k in before)) if places else before, token))
     return plain, sorted(hidden - set(plain))
 
 
@@ -101,8 +127,8 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, plain, hidden) per row of ``docs``: arrays of (kind, start, stop), by start, then kind as in ``KINDS``.
 
-    ``plain`` lists secrets that stand in the text, ``hidden`` those inside
-    encoded tokens, placed at the token.  Offsets are code points, stop exclusive.
+    ``plain`` lists secrets that stand in the text, ``hidden`` those that
+    show once it is decoded, placed as in :func:`scan_text`.  Offsets are code points, stop exclusive.
     Null and empty texts have none.  Repeated rows are scanned once each.
     """
     found = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(_scan, "id long, plain string, hidden string")

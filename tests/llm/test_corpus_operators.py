@@ -165,6 +165,13 @@ def test_secrets_are_found_through_nested_encodings():
     assert secret_scan.scan_text(f"{secret} token=short") == ([("assign", 0, len(secret))], [])
 
 
+def test_escaped_secrets_are_read_with_the_text_around_them():
+    # Made-up credentials.
+    for value in ("abc%64efghijklmnop", "abc\\u0064efghijklmnop", "abc%2564efghijklmnop"):
+        text = f'é password = "{value}" end'
+        assert secret_scan.scan_text(text) == ([], [("assign", 2, text.index('" end'))])
+
+
 def test_personal_data_equals_plain_regular_expressions(spark):
     # Made-up addresses and numbers; the cards and the first IBAN have right checksums.
     text = "a@b.c_d@e.f x@y@z.com 1.2.3.4.5.6.7.8 300.1.2.3.4 +1 (234) 567-8901 x 4111 1111 1111 1111; 4111-1111-1111-1112 é😀 m@x.org.. GB82WEST12345698765432, GB83WEST12345698765432"
