@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftsync.llm import metric_tree, near_duplicates, packing, personal_data, pieces, repeated_lines, secret_scan, toxicity
+from driftsync.llm import byte_pairs, metric_tree, near_duplicates, packing, personal_data, pieces, repeated_lines, secret_scan, token_alignment, toxicity
 from driftsync.sources.tables import read_plain
 
 TOXIC_FROM = 0.3
@@ -92,3 +92,35 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.expr(personal_data.span_list("found")).alias("spans"),
         F.col("found").alias("scored_spans"),
     )
+
+
+def document_tokens(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
+    """Byte-pair tokens of every document: their number, and digests of the ids and of the text decoded from them.
+
+    ``ranks_file`` holds the tokenizer's ranks; by default it is
+    ``byte_bpe_multi_50k.tiktoken`` in the folder that the environment variable
+    TOKENIZER_DIR names.
+    """
+    model = byte_pairs.load_byte_pairs(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = read_plain(spark, root, "documents").select("doc_id", "text")
+    decoded = byte_pairs.decode_column(byte_pairs.encode_column(docs, model, "text", "tokens"), model, "tokens", "decoded")
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how usual the pairs of overlapping tokens are.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model``; by default, the environment variable TOKENIZER_DIR names it.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    first = byte_pairs.load_byte_pairs(os.path.join(folder, "byte_bpe_50k.json"))
+    second = token_alignment.load_piece_model(os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokens(read_plain(spark, root, "documents"), first, second)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return token_alignment.with_link_counts(aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", digest, "links"))
