@@ -14,6 +14,7 @@ import base64
 import heapq
 import json
 from array import array
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +35,9 @@ _RULES = {
     SPACE: ((), FRESH, ANY), BLANK: ((), FRESH, FRESH), BLANKS: ((WHITE,), WHITE, WHITE),
 }
 _BLOCK = 64
+_SHORT = 48
 #: Bytes of text to encode at a time, and ids of remembered words after which a worker forgets them all.
-_SLICE = 1 << 21
+_SLICE = 1 << 19
 _REMEMBERED = 1 << 21
 PACKED = "struct<ids:binary,stops:binary>"
 
@@ -141,10 +143,26 @@ def word_starts(classes: np.ndarray, texts: list[str]) -> np.ndarray:
     return np.flatnonzero(STARTS[kinds, before])
 
 
+def _merge_short(ranks: dict[bytes, int], word: bytes) -> list[int]:
+    """The merges of :func:`merge_word` by looking at all pairs each time, which is faster for a few."""
+    cuts, never = list(range(len(word) + 1)), len(ranks)
+    pairs = [ranks.get(word[k : k + 2], never) for k in range(len(word) - 1)]
+    while pairs and (least := min(pairs)) != never:
+        k = pairs.index(least)
+        del cuts[k + 1], pairs[k]
+        if k < len(pairs):
+            pairs[k] = ranks.get(word[cuts[k] : cuts[k + 2]], never)
+        if k:
+            pairs[k - 1] = ranks.get(word[cuts[k - 1] : cuts[k + 1]], never)
+    return [ranks[word[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
 def merge_word(ranks: dict[bytes, int], word: bytes) -> list[int]:
     """The ids of one word: the neighbours of lowest rank merge first, the left ones of equal ranks."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) <= _SHORT:
+        return _merge_short(ranks, word)
     n = len(word)
     stop, before = list(range(1, n + 1)), list(range(-1, n - 1))  # a piece is known by its start; merged ones stop at 0
     queue = [(ranks[word[k : k + 2]], k, k + 2) for k in range(n - 1) if word[k : k + 2] in ranks]
@@ -167,17 +185,30 @@ def merge_word(ranks: dict[bytes, int], word: bytes) -> list[int]:
     return ids
 
 
-class _Words(dict):
-    """Word to number; a new word is merged, and its ids follow those of the words before it."""
+class Words(dict):
+    """Word to number, and the ids of each word; new words are encoded together, until there are too many and all are forgotten."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks, self.ids, self.stops = ranks, array("I"), array("q", [0])
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
+        self.encode, self.new, self.flat, self.stops = encode, [], array("I"), array("q", [0])
 
     def __missing__(self, word: str) -> int:
-        self.ids.extend(merge_word(self.ranks, word.encode()))
-        self.stops.append(len(self.ids))
-        self[word] = len(self.stops) - 2
-        return self[word]
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, one after another, and how many each word has."""
+        if len(self.flat) > _REMEMBERED:
+            self.clear()
+            self.flat, self.stops = array("I"), array("q", [0])
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        for ids in self.encode(self.new):
+            self.flat.extend(ids)
+            self.stops.append(len(self.flat))
+        self.new = []
+        stops = np.array(self.stops)
+        lengths = np.diff(stops)[numbers]
+        return gather(np.array(self.flat), stops[numbers], lengths), lengths
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -190,21 +221,16 @@ class Encoder:
     """Encodes lists of texts; words seen before are not merged again."""
 
     def __init__(self, model: BytePairs) -> None:
-        self.model, self.words = model, _Words(model.ranks)
+        self.model, self.words = model, Words(lambda words: (merge_word(model.ranks, w.encode()) for w in words))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and how many each text has."""
-        if len(self.words.ids) > _REMEMBERED:
-            self.words = _Words(self.model.ranks)
         joined = "".join(texts)
         if not joined:
             return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
         at = word_starts(self.model.classes, texts)
         places = at.tolist()
-        numbers = np.fromiter((self.words[joined[a:b]] for a, b in zip(places, [*places[1:], len(joined)])), np.int64, len(places))
-        stops = np.frombuffer(self.words.stops, np.int64).copy()
-        lengths = np.diff(stops)[numbers]
-        ids = gather(np.frombuffer(self.words.ids, np.uint32).copy(), stops[numbers], lengths)
+        ids, lengths = self.words.ids([joined[a:b] for a, b in zip(places, [*places[1:], len(joined)])])
         upto = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(at, np.cumsum([0, *map(len, texts)]))]
         return ids, np.diff(upto)
 
@@ -222,6 +248,29 @@ def text_bytes(batch: pa.Array) -> np.ndarray:
     return pa.compute.fill_null(pa.compute.binary_length(batch), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+_kept: list[Encoder] = []
+
+
+def worker_encoder(model: BytePairs) -> Encoder:
+    """The worker's encoder for ``model``, kept from one task to the next with the words it remembers."""
+    if not _kept or _kept[0].model is not model:
+        _kept[:] = [Encoder(model)]
+    return _kept[0]
+
+
+def _binary(data: pa.BufferOutputStream, sizes: list[np.ndarray]) -> pa.Array:
+    """An array of byte strings of the given sizes, without a copy of ``data``."""
+    stops = np.cumsum(np.concatenate([np.zeros(1, np.int64), *sizes]))
+    return pa.Array.from_buffers(pa.binary(), len(stops) - 1, [None, pa.py_buffer(stops.astype(np.int32)), data.getvalue()])
+
+
+def _numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in an array of packed ones, and where each row's start."""
+    _, stops, data = packed.buffers()
+    stops = np.frombuffer(stops, np.int32)[packed.offset : packed.offset + len(packed) + 1] // 4
+    return np.frombuffer(data or b"", "<u4", int(stops[-1])), stops
+
+
 def encode_column(docs: DataFrame, model: BytePairs, text: str, tokens: str) -> DataFrame:
     """``docs`` with the column ``tokens``: the token ids of the column ``text``, and where each token stops in its bytes.
 
@@ -231,21 +280,17 @@ def encode_column(docs: DataFrame, model: BytePairs, text: str, tokens: str) ->
     as ``tokens`` is replaced.  An empty table gives an empty table.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    encoders: list[Encoder] = []  # one per worker, made at its first batch
 
     @F.arrow_udf(PACKED)
     def encode(batch: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(Encoder(shared.value))
-        sizes, ids, stops = np.diff(shared.value.starts), [], []
+        sizes, ids, stops, lengths = np.diff(shared.value.starts), pa.BufferOutputStream(), pa.BufferOutputStream(), []
         for a, b in slices(text_bytes(batch)):
-            found, counts = encoders[0].encode([t or "" for t in batch.slice(a, b - a).to_pylist()])
+            found, counts = worker_encoder(shared.value).encode([t or "" for t in batch.slice(a, b - a).to_pylist()])
             upto = np.concatenate([[0], np.cumsum(sizes[found])])
-            cuts = np.concatenate([[0], np.cumsum(counts)]).tolist()
-            for k, m in zip(cuts, cuts[1:]):
-                ids.append(found[k:m].astype("<u4").tobytes())
-                stops.append((upto[k + 1 : m + 1] - upto[k]).astype("<u4").tobytes())
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(stops, pa.binary())], ["ids", "stops"])
+            ids.write(found.astype("<u4"))
+            stops.write((upto[1:] - np.repeat(upto[np.cumsum(counts) - counts], counts)).astype("<u4"))
+            lengths.append(4 * counts)
+        return pa.StructArray.from_arrays([_binary(ids, lengths), _binary(stops, lengths)], ["ids", "stops"])
 
     return docs.withColumn(tokens, encode(text))
 
@@ -260,11 +305,16 @@ def decode_column(docs: DataFrame, model: BytePairs, tokens: str, text: str) ->
 
     @F.arrow_udf("binary")
     def decode(batch: pa.Array) -> pa.Array:
-        _, _, data, starts = shared.value
-        texts = []
-        for ids, stops in zip(*(batch.field(name).to_pylist() for name in ("ids", "stops"))):
-            ids, stops = np.frombuffer(ids or b"", "<u4"), np.frombuffer(stops or b"", "<u4").astype(np.int64)
-            texts.append(gather(data, starts[ids], np.diff(stops, prepend=0)).tobytes())
-        return pa.array(texts, pa.binary())
+        (ids, rows), (stops, _) = (_numbers(batch.field(name)) for name in ("ids", "stops"))
+        decoded, lengths = pa.BufferOutputStream(), []
+        for a, b in slices(np.diff(rows)):
+            part = slice(rows[a], rows[b])
+            places = np.concatenate([[0], stops[part]]).astype(np.int64)
+            first = rows[a:b][np.diff(rows[a : b + 1]) > 0] - rows[a]
+            sizes = np.diff(places)
+            sizes[first] = places[first + 1]
+            decoded.write(gather(shared.value.data, shared.value.starts[ids[part]], sizes))
+            lengths.append(np.diff(np.concatenate([[0], np.cumsum(sizes)])[rows[a : b + 1] - rows[a]]))
+        return _binary(decoded, lengths)
 
     return docs.withColumn(text, decode(tokens))

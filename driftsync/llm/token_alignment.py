@@ -8,6 +8,7 @@ the logarithm of the longest group.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -17,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftsync.llm.byte_pairs import BytePairs, Encoder, gather, slices, text_bytes
+from driftsync.llm.byte_pairs import BytePairs, Words, gather, slices, text_bytes, worker_encoder
 from driftsync.session import new_run_dir
 
 #: A pair of tokens is frequent if it makes up this share of all links, so there are never more than 2^20 frequent ones.
 FREQUENT = 1 << 20
+_WORD = re.compile(" +[^ ]*")
 ALIGNED = "id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 
 
@@ -32,6 +34,7 @@ class PieceModel(NamedTuple):
 
 
 def load_piece_model(path: str) -> PieceModel:
+    """A SentencePiece model whose pieces never run past a word's end, so that words can be encoded one by one."""
     from sentencepiece import SentencePieceProcessor
 
     with open(path, "rb") as file:
@@ -39,6 +42,8 @@ def load_piece_model(path: str) -> PieceModel:
     model, texts = SentencePieceProcessor(model_proto=content), []
     for k in range(model.get_piece_size()):
         piece = model.id_to_piece(k)
+        if re.search("[^▁]▁", piece):
+            raise ValueError(f"{path} has pieces that cross word boundaries")
         special = model.is_control(k) or model.is_unknown(k)
         texts.append(b"" if special else bytes([int(piece[1:-1], 16)]) if model.is_byte(k) else piece.replace("▁", " ").encode())
     return PieceModel(content, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
@@ -74,7 +79,9 @@ class _Aligner:
         from sentencepiece import SentencePieceProcessor
 
         self.first, self.second = first, second
-        self.encoder, self.pieces = Encoder(first), SentencePieceProcessor(model_proto=second.file)
+        pieces = SentencePieceProcessor(model_proto=second.file)
+        # A word is known with the spaces before it, one of which the library adds.
+        self.encoder, self.words = worker_encoder(first), Words(lambda words: pieces.encode([w[1:] for w in words], num_threads=1))
         most = max(len(first.starts), len(second.starts))
         # Every id as text, followed by each kind of separator: next text, token, side or group.
         self.names = np.array([f"{k}{mark}" for mark in ("", ",", "|", ";") for k in range(most)], object).reshape(4, most)
@@ -82,9 +89,9 @@ class _Aligner:
     def align(self, texts: list[str]) -> pa.RecordBatch:
         spaced = [f" {t}" if t else "" for t in texts]
         ids_a, counts_a = self.encoder.encode(spaced)
-        lists = self.pieces.encode(texts, num_threads=1)
-        counts_b = np.fromiter(map(len, lists), np.int64, len(lists))
-        ids_b = np.fromiter(chain.from_iterable(lists), np.int64, int(counts_b.sum()))
+        words = [_WORD.findall(t) for t in spaced]
+        ids_b, lengths = self.words.ids(list(chain.from_iterable(words)))
+        counts_b = np.diff(np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, words)])])
         sizes_a, bytes_a, starts_a = _split(self.first[2:], ids_a, counts_a)
         sizes_b, bytes_b, starts_b = _split(self.second[1:], ids_b, counts_b)
         same = np.fromiter(
@@ -92,7 +99,7 @@ class _Aligner:
             bool, len(texts),
         )
         keep_a, keep_b = np.repeat(same, counts_a), np.repeat(same, counts_b)
-        ids_a, ids_b, counts_a, counts_b = ids_a[keep_a].astype(np.int64), ids_b[keep_b], counts_a * same, counts_b * same
+        ids_a, ids_b, counts_a, counts_b = ids_a[keep_a].astype(np.int64), ids_b[keep_b].astype(np.int64), counts_a * same, counts_b * same
         stops_a, stops_b = np.cumsum(sizes_a[keep_a]), np.cumsum(sizes_b[keep_b])
         if not len(ids_a):
             zeros = pa.array(np.zeros(len(texts), np.int64))
@@ -111,7 +118,8 @@ class _Aligner:
         n_groups = np.bincount(text_of_a[np.flatnonzero(last[: len(ids_a)] == np.arange(len(ids_a)))], minlength=len(texts))
 
         # Two tokens overlap in one stretch, and each stretch between neighbouring stops belongs to one such pair.
-        stretches = np.union1d(stops_a, stops_b)
+        stretches = np.sort(np.concatenate([stops_a, stops_b]), kind="stable")
+        stretches = stretches[np.diff(stretches, prepend=-1) > 0]
         at_a = np.searchsorted(stops_a, stretches)
         links = ids_a[at_a] << 32 | ids_b[np.searchsorted(stops_b, stretches)]
         upto = np.concatenate([[0], np.cumsum(np.bincount(text_of_a[at_a], minlength=len(texts)))])
