@@ -12,6 +12,7 @@ passages have equal seeds, so only places around a repeated seed are hashed in f
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from driftsync.llm.shingles import run_hashes, word_hashes, word_places
+from driftsync.session import new_run_dir
 
-RUN, SEED = 50, 25
+RUN, SEED = 50, 12
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.  Two of their characters count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: In place of the end of a line: ``start`` is the number of the word where a seed or passage starts.
 WORDS = -1
 UNITS = "id long, version long, start int, stop int, high long, low long"
@@ -58,7 +62,7 @@ def _units(min_words: int):
                 start, starts, stops, digests = 0, [], [], []
                 for line in text.split("\n"):
                     words = line.lower().split()
-                    if len(words) >= min_words:
+                    if len(words) >= min_words or not line.isascii() and len(words) + len(_UNSPACED.findall(line)) // 2 >= min_words:
                         digests.append(hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest())
                         starts.append(start)
                         stops.append(start + len(line))
@@ -133,34 +137,44 @@ def _cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["text", "starts", "stops"])
 
 
-def _repeated(units: DataFrame) -> DataFrame:
-    """The units whose hash occurs at more than one place, with the ``first`` place."""
-    place = F.struct("id", "version", "start")
-    first = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    return units.join(first.select("high", "low", "first"), ["high", "low"])
+def _repeated(units: DataFrame, folder: str) -> DataFrame:
+    """The units whose hash occurs more than once, with the ``first`` place.
+
+    First places are written before they are joined, so that both sides of the
+    join are plain exchanges and a very common hash can be split over tasks.
+    """
+    first = units.groupBy("high", "low").agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first.select("high", "low", "first").write.parquet(folder)
+    return units.join(units.sparkSession.read.parquet(folder), ["high", "low"])
 
 
-def _with_places(named: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``named`` with the places ``found`` in each row's text, as the arrays ``starts`` and ``stops``."""
+def _with_places(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the places ``found`` in each row's text, as the arrays ``starts`` and ``stops``."""
     places = found.groupBy(F.col("id").alias("cut_id"), F.col("version").alias("cut_version")).agg(F.collect_set(F.struct("start", "stop")).alias("places"))
     same = F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version"))
-    joined = named.join(places, same, how).drop("cut_id", "cut_version")
+    joined = texts.join(places, same, how).drop("cut_id", "cut_version")
     return joined.withColumn("starts", F.col("places.start")).withColumn("stops", F.col("places.stop")).drop("places")
 
 
-def _marked(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """(doc, id, cut): each row with its text less what an earlier row has, and the places of that."""
-    named = docs.select(
-        F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")
-    )
-    texts = named.where(F.col("text").isNotNull()).select("id", "version", "text")
-    later = ~F.struct("id", "version", "start").eqNullSafe(F.col("first"))
-    units = _repeated(texts.mapInPandas(_units(min_words), UNITS)).where((F.col("stop") == WORDS) | later).select("id", "version", "start", "stop")
+def _marked(docs: DataFrame, id_col: str, text_col: str, min_words: int, others: list[str]) -> DataFrame:
+    """(id, cut, others): each row's text less what an earlier row has with the places of that, and its ``others`` columns in a struct."""
+    folder = new_run_dir(docs.sparkSession, "repeated-lines")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    named = [F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")]
+    texts = docs.select(*named).where("text IS NOT NULL")
+    place = F.struct("id", "version", "start")
+    repeated = _repeated(texts.mapInPandas(_units(min_words), UNITS), f"{folder}/first-units")
+    units = written(repeated.where((F.col("stop") == WORDS) | ~place.eqNullSafe(F.col("first"))).select("id", "version", "start", "stop"), "units")
     seeded = _with_places(texts, units, "inner").where(F.array_contains("stops", WORDS))
     overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version")) & (F.col("start") < F.col("first.start") + RUN)
-    passages = _repeated(seeded.mapInPandas(_runs, UNITS)).where(~overlaps).select("id", "version", "start", "stop")
-    found = _with_places(named, units.where(F.col("stop") != WORDS).unionByName(passages), "left")
-    return found.select("doc", "id", _cut("text", "starts", "stops").alias("cut"))
+    runs = written(seeded.mapInPandas(_runs, UNITS), "runs")
+    passages = _repeated(runs, f"{folder}/first-runs").where(~overlaps).select("id", "version", "start", "stop")
+    found = _with_places(docs.select(*named, F.struct(*others).alias("others")), units.where(F.col("stop") != WORDS).unionByName(passages), "left")
+    return found.select("id", "others", _cut("text", "starts", "stops").alias("cut"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3) -> DataFrame:
@@ -169,6 +183,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Lines equal after lower-casing and joining words by one space are copies.
     The first by (id, position) stays.  Lines of fewer than ``min_words`` words
     are never units: fragments of one or two words recur in unrelated texts.
+    In scripts without spaces, two characters count as a word.
     Passages of 50 words or more that also stand earlier go too, wherever in a
     line they start; in them, only A-Z are lower-cased.  ``removed`` holds
     code-point offsets (stop exclusive) into the text as given.
@@ -177,12 +192,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     that repeat both id and text are one document and are cut alike.  A null id
     ranks first.  An empty table gives an empty table.
     """
-    marked = _marked(docs, id_col, text_col, min_words)
+    marked = _marked(docs, id_col, text_col, min_words, [id_col])
     removed = F.arrays_zip(F.col("cut.starts").alias("start"), F.col("cut.stops").alias("stop"))
     return marked.select("id", "cut.text", removed.alias("removed"))
 
 
 def cut_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3) -> DataFrame:
     """``docs`` with all its columns and rows, and ``text_col`` as :func:`remove_repeated_lines` leaves it."""
-    marked = _marked(docs, id_col, text_col, min_words)
-    return marked.select(*(F.col("cut.text").alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns))
+    marked = _marked(docs, id_col, text_col, min_words, [c for c in docs.columns if c != text_col])
+    return marked.select(*(F.col("cut.text").alias(c) if c == text_col else F.col("others").getField(c).alias(c) for c in docs.columns))
