@@ -10,6 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftsync.session import new_run_dir
+
+MOST_TASKS = 20000
 PLACED = "id long, piece int, start long, length long, window long, at long"
 
 
@@ -59,7 +62,7 @@ def _pack(capacity: int, block: int):
 
         for batch in batches:
             waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-            while len(waiting) >= block:
+            while len(waiting) >= 2 * block:
                 yield placed(waiting[:block])
                 waiting = waiting[block:].reset_index(drop=True)
         if waiting is not None and len(waiting):
@@ -87,19 +90,25 @@ def pack_documents(
     from case and white space are one cluster.
 
     Rows are first spread evenly, so each task sees every source in about its
-    share, then packed ``block`` pieces at a time.  Only ids and lengths move.
+    share, then packed ``block`` pieces or more at a time.  Only ids and lengths
+    move, and the number of tasks follows from that of pieces alone.
 
     Null and empty texts take no room but still get a window.  A null source
     conflicts with nothing.  Repeated rows are placed once each, in different
     windows.  An empty table gives an empty table.
     """
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
     if cluster is None:
         cluster = F.xxhash64(F.lower(F.trim(F.regexp_replace(F.col(text_col), r"\s+", " "))))
     size = F.coalesce(F.char_length(F.col(text_col)), F.lit(0)).cast("long")
     named = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"), cluster.cast("long").alias("cluster"), size.alias("size")
     )
+    folder = new_run_dir(spark, "packing")
+    named.write.parquet(folder)
+    named = spark.read.parquet(folder)
+    total = named.agg(F.coalesce(F.sum(F.greatest(F.ceil(F.col("size") / capacity), F.lit(1))), F.lit(0))).first()[0]
+    spread = min(max(1, total // block), MOST_TASKS)
     cuts = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("size") / capacity).cast("int") - 1, F.lit(0)))
     pieces = named.repartition(spread).withColumn("piece", F.explode(cuts))
     start = F.col("piece").cast("long") * capacity
