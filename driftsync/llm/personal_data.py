@@ -39,7 +39,7 @@ _IBAN = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, co
 
 KINDS = {
     "email": Kind(
-        r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "true", r"mail|contact|write to|reach", 0.9
+        r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true", r"mail|contact|write to|reach", 0.9
     ),
     "ip": Kind(
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
@@ -51,6 +51,8 @@ KINDS = {
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 8 AND 15", r"phone|call|\btel|mobile|fax", 0.7),
     "iban": Kind(rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", _MOD_97, r"iban|account|bank|konto|compte|cuenta", 0.8),
 }
+#: Matches whose offsets are added up together.
+BLOCK = 256
 BASE = ("email", "ip", "card", "phone")
 
 
@@ -58,17 +60,30 @@ def _quoted(pattern: str) -> str:
     return "r'" + pattern + "'"
 
 
+def _with(name: str, value: str, body: str) -> str:
+    """SQL: ``body``, in which ``name`` stands for ``value``, worked out once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _hits(text: str, kind: str) -> str:
-    """SQL: array of (kind, start, stop, score) of the kind's valid matches in ``text``."""
+    """SQL: array of (kind, start, stop, score) of the kind's valid matches in ``text``.
+
+    Offsets are added up within blocks of matches, then over the blocks: adding
+    to one array match by match would copy it each time.
+    """
     k = KINDS[kind]
     one = f"struct('{kind}' AS kind, s.at + z.gap AS start, s.at + z.gap + char_length(z.h) AS stop, z.score AS score)"
     score = f"double(if(lower(right(g, 40)) RLIKE {_quoted(k.context)}, {min(1.0, k.score + 0.25)}, {k.score}))"
     gaps = f"""zip_with(split({text}, {_quoted(k.pattern)}, -1), regexp_extract_all({text}, {_quoted(k.pattern)}, 0),
         (g, h) -> struct(char_length(g) AS gap, h AS h, h IS NOT NULL AND ({k.valid}) AS valid, {score} AS score))"""
     none = "CAST(array() AS array<struct<kind:string,start:int,stop:int,score:double>>)"
-    found = f"""aggregate({gaps}, struct(0 AS at, {none} AS spans), (s, z) -> struct(
-        s.at + z.gap + coalesce(char_length(z.h), 0) AS at, if(z.valid, concat(s.spans, array({one})), s.spans) AS spans), s -> s.spans)"""
-    return f"CASE WHEN {text} RLIKE {_quoted(k.pattern)} THEN {found} ELSE {none} END"
+    block = f"""aggregate(slice(gaps, b * {BLOCK} + 1, {BLOCK}), struct(0 AS at, {none} AS spans), (s, z) -> struct(
+        s.at + z.gap + coalesce(char_length(z.h), 0) AS at, if(z.valid, concat(s.spans, array({one})), s.spans) AS spans))"""
+    blocks = f"transform(sequence(0, (size(gaps) - 1) DIV {BLOCK}), b -> {block})"
+    starts = "aggregate(blocks, array(0), (s, b) -> concat(s, array(element_at(s, -1) + b.at)))"
+    moved = "struct(z.kind AS kind, z.start + starts[i] AS start, z.stop + starts[i] AS stop, z.score AS score)"
+    spans = _with("starts", starts, f"flatten(transform(blocks, (b, i) -> transform(b.spans, z -> {moved})))")
+    return f"CASE WHEN {text} RLIKE {_quoted(k.pattern)} THEN {_with('gaps', gaps, _with('blocks', blocks, spans))} ELSE {none} END"
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
