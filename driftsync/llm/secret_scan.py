@@ -3,16 +3,21 @@
 A worklist starts with the text itself.  Each layer is scanned.  The layer with
 its URL and Unicode escapes decoded in place becomes a new one, and so does the
 text inside every base64 token, compressed or not, until nothing new appears.
+Decompressed text comes in chunks, so memory stays small whatever its size.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
+import io
 import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 import zstandard
@@ -23,11 +28,14 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_ESCAPES = re.compile(r"\\u([0-9A-Fa-f]{4})|(?:%[0-9A-Fa-f]{2})+")
+_ESCAPES = re.compile(r"\\u([0-9A-Fa-f]{4})|%([0-7][0-9A-Fa-f])|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 _TEXT = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f�]+")
-#: Decompressed layers over this many bytes are not text that someone hid a secret in, but a bomb.
-LARGEST = 1 << 24
+#: The same broken over lines, as in e-mail.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{20,}+\r?\n)+[A-Za-z0-9+/]+={0,2}")
+#: Decompressed text is read in chunks of about STEP characters, cut where no secret or token goes on.  Where there is no
+#: such place in LONGEST characters, the next chunk repeats the last OVERLAP ones.
+STEP, LONGEST, OVERLAP = 1 << 20, 1 << 24, 4096
 
 
 def scan_layer(text: str) -> list[tuple[str, int, int]]:
@@ -37,52 +45,126 @@ def scan_layer(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def _unpacked(data: bytes) -> bytes:
-    """Bytes without gzip, zlib or zstandard compression, however often it was applied."""
-    seen = set()
-    while data not in seen:
-        seen.add(data)
+class _Source(io.RawIOBase):
+    """A readable file made of chunks."""
+
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self.chunks, self.left = chunks, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self.left = self.left or next(self.chunks, b"")
+        n = min(len(buffer), len(self.left))
+        buffer[:n], self.left = self.left[:n], self.left[n:]
+        return n
+
+
+def _inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """All gzip or zlib members, one after another; anything else after the first is left out."""
+    reader, members = zlib.decompressobj(47), 0
+    for chunk in chunks:
+        out = b""
+        while chunk or len(out) == STEP:
+            try:
+                out = reader.decompress(chunk, STEP)
+            except zlib.error:
+                if not members:
+                    raise
+                return
+            yield out
+            chunk = reader.unconsumed_tail
+            if reader.eof:
+                chunk, out, reader, members = reader.unused_data, b"", zlib.decompressobj(47), members + 1
+
+
+def _expanded(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """All zstandard frames."""
+    with zstandard.ZstdDecompressor().stream_reader(_Source(chunks), read_across_frames=True) as reader:
+        while out := reader.read(STEP):
+            yield out
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """Bytes without gzip, zlib or zstandard compression, however often it was applied; nothing if that never ends."""
+    chunks, seen = iter([data]), set()
+    while (head := next(filter(None, chunks), b"")) not in seen:
+        seen.add(head)
+        reader = _expanded if head[:4] == b"\x28\xb5\x2f\xfd" else _inflated if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" else None
+        if not reader:
+            yield head
+            yield from chunks
+            return
+        inner = reader(chain([head], chunks))
         try:
-            if data[:4] == b"\x28\xb5\x2f\xfd":
-                data = zstandard.ZstdDecompressor().stream_reader(data).read(LARGEST)
-            elif data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-                data = zlib.decompressobj(47).decompress(data, LARGEST)
+            first = next(filter(None, inner), b"")
         except (zlib.error, zstandard.ZstdError):
-            break
-    return data
+            yield head
+            return
+        chunks = chain([first], inner)
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """The text in ``data``, decompressed, in chunks; chunks that are no text are left out."""
+    decoder, text = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    try:
+        for part in _unpacked(data):
+            text += decoder.decode(part)
+            if len(text) >= STEP:
+                cut = 1 + max(text.rfind(c) for c in "\n\t,;<>(){}")
+                if cut or len(text) >= LONGEST:
+                    yield text[: cut or None]
+                    text = text[cut or -OVERLAP :]
+    except (zlib.error, zstandard.ZstdError):
+        pass  # what came before the damage is still text
+    yield text + decoder.decode(b"", True)
 
 
 def _unescaped(text: str) -> tuple[str, array]:
-    """``text`` with its URL and Unicode escapes decoded once, and where each character, and the end, was before."""
+    """``text`` with its URL and Unicode escapes decoded, and where each character, and the end, was before.
+
+    An escape that gives ``%`` or a backslash may go on with the characters after
+    it; such a chain is followed to its end at once, however long it is.
+    """
     kept, places, at = [], array("q"), 0
-    for m in _ESCAPES.finditer(text):
+    while m := _ESCAPES.search(text, at):
         kept.append(text[at : m.start()])
         places.extend(range(at, m.start()))
-        at = m.start()
-        if m[1]:
-            kept.append(chr(int(m[1], 16)))
-            places.append(at)
+        start, at = m.span()
+        if code := m[1] or m[2]:
+            c = chr(int(code, 16))
+            while c in "%\\" and (m := _ESCAPES.match(c + text[at : at + 5])) and (code := m[1] or m[2]):
+                c, at = chr(int(code, 16)), at + m.end() - 1
+            kept.append(c)
+            places.append(start)
         else:
             for c in bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "surrogateescape"):
                 stray = "\udc80" <= c <= "\udcff"
                 kept.append("\ufffd" if stray else c)
-                places.append(at)
-                at += 3 if stray else 3 * len(c.encode())
-        at = m.end()
+                places.append(start)
+                start += 3 if stray else 3 * len(c.encode())
     places.extend(range(at, len(text) + 1))
     return "".join([*kept, text[at:]]), places
 
 
 def _decoded(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, stop, text inside) of every base64 token of ``text`` that decodes to text."""
-    for m in _BASE64.finditer(text):
-        token = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            inside = _unpacked(base64.b64decode(token + "=" * (-len(token) % 4))).decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if _TEXT.fullmatch(inside):
-            yield *m.span(), inside
+    """(start, stop, text inside) of every base64 token of ``text`` that decodes to text, also if it is broken over lines."""
+    for m in chain(_BASE64.finditer(text), _WRAPPED.finditer(text)):
+        lines = m[0].split()
+        # An ordinary word may stand in the line after the last one.
+        for token in ("".join(lines), "".join(lines[:-1])) if len(lines) > 1 else lines:
+            token = token.rstrip("=").replace("-", "+").replace("_", "/")
+            try:
+                data, found = base64.b64decode(token + "=" * (-len(token) % 4)), False
+            except binascii.Error:
+                continue
+            for inside in _texts(data):
+                if _TEXT.fullmatch(inside):
+                    found = True
+                    yield *m.span(), inside
+            if found:
+                break
 
 
 def scan_text(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -94,23 +176,31 @@ def scan_text(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[
     """
     text = text or ""
     plain, hidden, seen = scan_layer(text), set(), set()
-    work = [(text, None, None)]  # a layer, and either its characters' places in the text or the token that holds it
-    while work:
-        layer, places, token = work.pop()
 
-        def placed(start: int, stop: int) -> tuple[int, int]:
-            return token or ((places[start], places[stop]) if places else (start, stop))
+    def placed(start: int, stop: int, places: array | None, token: tuple[int, int] | None) -> tuple[int, int]:
+        return token or ((places[start], places[stop]) if places else (start, stop))
 
-        if layer is not text:
-            hidden.update((kind, *placed(start, stop)) for kind, start, stop in scan_layer(layer))
+    def inner(layer: str, places: array | None, token: tuple[int, int] | None) -> Iterator[tuple]:
         for start, stop, inside in _decoded(layer):
-            found = (*placed(start, stop), inside)
-            if found not in seen:
-                seen.add(found)
-                work.append((inside, None, found[:2]))
+            span = placed(start, stop, places, token)
+            known = (*span, hashlib.blake2b(inside.encode("utf-8", "surrogatepass"), digest_size=16).digest())
+            if known not in seen:
+                seen.add(known)
+                yield inside, None, span
         if _ESCAPES.search(layer):
             plainer, before = _unescaped(layer)
-            work.append((plainer, None if token else array("q", (places[k] for k in before)) if places else before, token))
+            yield plainer, None if token else array("q", (places[k] for k in before)) if places else before, token
+
+    # Each entry lists layers found in one; of each, one layer is in memory.  A layer has either its characters' places in
+    # the text or the token that holds it.
+    work = [inner(text, None, None)]
+    while work:
+        if (found := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        layer, places, token = found
+        hidden.update((kind, *placed(start, stop, places, token)) for kind, start, stop in scan_layer(layer))
+        work.append(inner(layer, places, token))
     return plain, sorted(hidden - set(plain))
 
 
