@@ -7,9 +7,11 @@ import gzip
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from driftsync.llm import chat_format, metric_tree, near_duplicates, packing, personal_data, piecewise_hash, pieces, repeated_lines, secret_scan, toxicity
@@ -172,6 +174,49 @@ def test_escaped_secrets_are_read_with_the_text_around_them():
         assert secret_scan.scan_text(text) == ([], [("assign", 2, text.index('" end'))])
 
 
+def test_secrets_are_found_however_deep_or_far_they_lie():
+    # Made-up credentials.
+    secret = b"password=abcdefghijkl"
+    filler = b"one two three four,\n" * 1_000_000
+    packed = [gzip.compress(filler + secret), gzip.compress(b"first") + gzip.compress(secret), gzip.compress(gzip.compress(secret)), zlib.compress(filler + secret)]
+    packed += [zstandard.compress(filler) + zstandard.compress(secret)]
+    for data in packed:
+        token = base64.b64encode(data).decode()
+        assert secret_scan.scan_text(f"é {token} end") == ([], [("assign", 2, 2 + len(token))])
+    lines = base64.encodebytes(b"see password=abcdefghijkl " * 9).decode()
+    for after in ("", "Next words"):
+        _, hidden = secret_scan.scan_text(lines + after)
+        assert ("assign", 0) in {span[:2] for span in hidden}
+    for nested in ("%" + "25" * 50_000 + "3D", "\\u005c" + "u005c" * 50_000 + "u003d", "%5cu0025" * 1 + "5cu0025" * 50_000 + "3D"):
+        text = f"password{nested}abcdefghijkl"
+        assert ("assign", 0, len(text)) in secret_scan.scan_text(text)[1]
+
+
+def test_personal_data_takes_time_in_proportion_to_length(spark):
+    # Made-up addresses.
+    rows = [(1, "a@" + "b." * 100_000 + "c"), (2, "x@y.zz " * 100_000)]
+    found = {r.id: r.email for r in personal_data.find_personal_data(table(spark, rows)).collect()}
+    assert [(s.start, s.stop) for s in found[1]] == [(0, len(rows[0][1]))]
+    assert [(s.start, s.stop) for s in found[2]] == [(7 * k, 7 * k + 6) for k in range(100_000)]
+
+
+def test_windows_are_as_full_whatever_the_session_settings(spark):
+    rows = [(k, "x" * 50, f"s{k}", "", 0) for k in range(300)]
+    docs, before = spark.createDataFrame(rows, SHAPE), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        assert packing.pack_documents(docs, cluster=F.col("doc_id"), capacity=500).select("window").distinct().count() == 30
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_repeated_lines_without_spaces_go(spark):
+    # Made-up copyright line and heading.
+    line, heading = "版权所有侵权必究，未经许可不得转载。", "目录"
+    rows = [(1, f"甲\n{heading}\n{line}"), (2, f"乙\n{heading}\n{line}")]
+    assert {r.id: r.text for r in repeated_lines.remove_repeated_lines(table(spark, rows)).collect()} == {1: rows[0][1], 2: f"乙\n{heading}"}
+
+
 def test_personal_data_equals_plain_regular_expressions(spark):
     # Made-up addresses and numbers; the cards and the first IBAN have right checksums.
     text = "a@b.c_d@e.f x@y@z.com 1.2.3.4.5.6.7.8 300.1.2.3.4 +1 (234) 567-8901 x 4111 1111 1111 1111; 4111-1111-1111-1112 é😀 m@x.org.. GB82WEST12345698765432, GB83WEST12345698765432"
@@ -228,3 +273,12 @@ def test_pipeline_keeps_clean_documents_and_columns(spark):
     for stage in (pipeline.without_repeated_lines, pipeline.without_personal_data):
         assert stage(spark, kept, "").columns == docs.columns
     assert pipeline.run(spark, data_dir("sf0.001")).select("doc_id").distinct().count() > 0.8 * docs.count()
+
+
+def test_near_copies_go_row_by_row(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    one, other = (" ".join(f"{c}{k}" for k in range(30)) for c in "ab")
+    rows = [(1, one), (1, one), (2, one), (3, one), (3, other), (None, other), (None, other), (None, None), (None, None), (4, ""), (5, "")]
+    kept = pipeline.without_near_copies(spark, table(spark, rows), "")
+    assert kept.columns == table(spark, rows).columns
+    assert sorted(str(r.text) for r in kept.collect()) == ["", "", "None", one, other]
