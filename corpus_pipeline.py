@@ -22,10 +22,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group linked by five-word shingles at a similarity of 0.8."""
-    groups = near_duplicates.near_duplicate_groups(docs, size=5, similarity=0.8)
-    copies = groups.where("component < id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group linked by five-word shingles at a similarity of 0.8.
+
+    A document is a row with its id and text, so an id used for two texts names
+    two of them, and rows repeated whole are one.
+    """
+    name = F.xxhash64("doc_id", "text").alias("name")
+    groups = near_duplicates.near_duplicate_groups(docs.select(name, "text"), id_col="name", size=5, similarity=0.8)
+    rows = groups.groupBy(F.col("id").alias("name")).agg(F.count("*").alias("n"), F.min(F.expr("component < id")).alias("copy"))
+    named = docs.select(F.struct("*").alias("doc"), name).join(rows.where("copy OR n > 1").select("name", "copy"), "name", "left")
+    return named.where("copy IS NULL").union(named.where("NOT copy").dropDuplicates(["name"])).select("doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
