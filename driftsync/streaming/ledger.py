@@ -30,6 +30,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from driftsync.functions.calendar import week_of_year, year_week
 from driftsync.functions.rows import keys_incomplete, keys_present, version_order
@@ -158,7 +159,9 @@ def start_dedupe(stream: DataFrame, out_path: str, checkpoint: str, available_no
 
     The query's state holds a 256-bit digest per distinct row, not the row.
     """
-    parts = [F.coalesce(F.concat(F.char_length(F.col(c).cast("string")), F.lit(":"), F.col(c).cast("string")), F.lit("-")) for c in stream.columns]
+    # Timestamps count as instants: local text repeats an hour when summer time ends.
+    texts = [(F.unix_micros(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)).cast("string") for f in stream.schema]
+    parts = [F.coalesce(F.concat(F.char_length(t), F.lit(":"), t), F.lit("-")) for t in texts]
     distinct = stream.withColumn(DIGEST, F.unhex(F.sha2(F.concat(*parts), 256))).dropDuplicates([DIGEST]).drop(DIGEST)
     writer = distinct.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start(out_path)
