@@ -5,6 +5,9 @@ Layout of a table root::
     <root>/version-00000001/part-*.parquet   written by Spark
     <root>/version-00000001/_COMMITTED        written last, holds the row count
 
+A version may also name data folders elsewhere under the root in its marker, bucket
+by bucket (see :mod:`driftsync.sources.buckets`); readers then take those.
+
 Readers take the highest version that carries the ``_COMMITTED`` marker.  A
 write that fails part way leaves no marker, so the table keeps its previous
 version; a table being read is never left empty or half written.  Older
@@ -23,14 +26,15 @@ _VERSION = re.compile(r"^version-(\d{8})$")
 MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path as an object of it, and the JVM."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    fs, jroot, jvm = _fs(spark, root)
+    fs, jroot, jvm = file_system(spark, root)
     if not fs.exists(jroot):
         return []
     found = []
@@ -58,13 +62,24 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
+    return read_version(spark, root, version, schema)
+
+
+def read_version(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
+    """One committed version of the table at ``root``, whichever way its rows are stored."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, version))
+    parts = commit_info(spark, root, version).get("buckets")
+    if parts is None:
+        return reader.parquet(version_path(root, version))
+    folders = [f"{root.rstrip('/')}/{folder}" for bucket in parts for folder in bucket["folders"]]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return reader.parquet(*folders)
 
 
 def commit_info(spark: SparkSession, root: str, version: int) -> dict:
     """The payload of a version's commit marker: its row count and any tag written with it."""
-    fs, jpath, jvm = _fs(spark, f"{version_path(root, version)}/{MARKER}")
+    fs, jpath, jvm = file_system(spark, f"{version_path(root, version)}/{MARKER}")
     stream = fs.open(jpath)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -82,8 +97,9 @@ def committed_rows(spark: SparkSession, root: str, version: int) -> int:
     return int(commit_info(spark, root, version)["rows"])
 
 
-def _write_marker(spark: SparkSession, folder: str, payload: dict) -> None:
-    fs, jpath, _ = _fs(spark, f"{folder}/{MARKER}")
+def write_json(spark: SparkSession, path: str, payload: dict) -> None:
+    """Write ``payload`` to a new file."""
+    fs, jpath, _ = file_system(spark, path)
     out = fs.create(jpath, False)
     try:
         out.write(bytearray(json.dumps(payload).encode("utf-8")))
@@ -118,5 +134,5 @@ def commit_version(df: DataFrame, root: str, *, rows=None, expected_rows: int |
         tag = tag()
     if ready is not None:
         ready()
-    _write_marker(spark, folder, {"rows": rows, **(tag or {})})
+    write_json(spark, f"{folder}/{MARKER}", {"rows": rows, **(tag or {})})
     return version

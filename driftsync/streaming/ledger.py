@@ -1,8 +1,8 @@
 """Structured Streaming jobs over an extract that arrives as files.
 
 * :func:`start_upsert` applies each micro-batch to a versioned destination:
-  the batch is resolved to one row per key and meets the destination's
-  current version, where a row taken from the source is replaced only by a
+  the batch is resolved to one row per key and meets the buckets of the
+  destination's current version that hold these keys, where a row taken from the source is replaced only by a
   greater version.  A late older version never beats the stored one, so the
   final table does not depend on how the stream is split or ordered.  The
   query keeps no state store: the destination is the state.  Each batch's
@@ -25,7 +25,6 @@ replayed; a query with another checkpoint applies all its batches.
 from __future__ import annotations
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +35,7 @@ from driftsync.functions.calendar import week_of_year, year_week
 from driftsync.functions.rows import keys_incomplete, keys_present, version_order
 from driftsync.operators import merge
 from driftsync.sources import snapshots
+from driftsync.sources.buckets import create, rewrite
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -79,35 +79,35 @@ def start_upsert(
     order_by: list[str],
     checkpoint: str,
     available_now: bool = True,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Apply a stream of source rows to a versioned destination, greatest version winning.
 
     The query keeps no state of its own.  Each micro-batch resolves its rows to
-    one per key, then meets the destination's current version: a destination
-    row that came from the source (hidden column ``_from_source``) is replaced
-    only by a greater version, one that did not is replaced by any version.
-    Rows with an incomplete key are appended once per occurrence.
+    one per key, then meets the destination's buckets that these keys fall into;
+    no other bucket is read or written.  A destination row that came from the
+    source (hidden column ``_from_source``) is replaced only by a greater
+    version, one that did not is replaced by any version.  Rows with an
+    incomplete key are appended once per occurrence.  ``buckets`` counts for a
+    destination that does not exist yet.
     """
     spark = stream.sparkSession
     columns = initial.columns
+    marked = initial.select(*columns, F.lit(False).alias(SOURCED))
     if snapshots.current_version(spark, dst_root) is None:
-        snapshots.commit_version(initial.select(*columns, F.lit(False).alias(SOURCED)), dst_root, tag={"batch_id": -1})
+        create(marked, dst_root, keys, buckets, {"batch_id": -1})
     ranking = version_order(columns, keys, order_by)
-    stored_schema = initial.select(*columns, F.lit(False).alias(SOURCED)).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        query, applied = _query_id(spark, checkpoint), _applied_batches(spark, dst_root)
-        if applied.get(query, -1) >= batch_id:
-            return
-        current = snapshots.read_current(spark, dst_root, stored_schema)
-        merged = merge_newer(current, batch.select(*columns), keys, ranking)
-        observed, observation = merge.observe_actions(merged, f"stream_batch_{batch_id}_{uuid.uuid4().hex[:8]}")
-        snapshots.commit_version(
-            observed,
-            dst_root,
-            rows=lambda: int(observation.get["rows"]),
-            tag=lambda: {"batch_id": batch_id, "applied": {**applied, query: batch_id}, "actions": {a: int(observation.get[a]) for a in merge.ACTIONS}},
-        )
+        query = _query_id(spark, checkpoint)
+
+        def tag(base: dict) -> dict | None:
+            applied = base.get("applied", {})
+            return None if applied.get(query, -1) >= batch_id else {"batch_id": batch_id, "applied": {**applied, query: batch_id}}
+
+        rows = batch.select(*columns)
+        arriving = rows.withColumn(SOURCED, F.lit(True))
+        rewrite(dst_root, arriving, marked.schema, lambda current: merge_newer(current, rows, keys, ranking), tag)
 
     writer = stream.select(*columns).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
