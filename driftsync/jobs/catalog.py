@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftsync.operators import catalog as cat
+from driftsync.operators import columns as causes
 from driftsync.operators import diff, history, statements
 from driftsync.plans.gate import compare_catalogs
 from driftsync.sources.tables import read_table
@@ -216,6 +217,18 @@ def catalog_change_log(spark: SparkSession, root: str) -> DataFrame:
     return history.catalog_changes(c.src_tables, tables, c.src_columns, columns)
 
 
+def column_drift_aligned(spark: SparkSession, root: str) -> DataFrame:
+    """Column drift by its causes: missing, extra, changed and moved columns of every table that both servers have."""
+    c = Catalogs(spark, root)
+    return causes.aligned_drift(c.compare().compared, c.dst_columns)
+
+
+def column_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that only the source has, paired with those of the destination that they likely are under another name."""
+    columns = read_table(spark, root, "column_catalog_later")
+    return causes.renamed_columns(columns.where("server = 'source'"), columns.where("server = 'dest'"))
+
+
 SNAPSHOT_FILES = ["account_src", "account_dst", "ledger_src", "ledger_dst"]
 
 

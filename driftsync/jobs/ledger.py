@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftsync.functions.calendar import week_of_year, year_week
 from driftsync.functions.rows import keys_present, version_order
 from driftsync.operators import calendar as cal
-from driftsync.operators import diff, dump, history, merge, quality
+from driftsync.operators import changes, diff, dump, history, merge, quality
 from driftsync.plans.sync import sync_table
 from driftsync.session import new_run_dir
 from driftsync.sources import snapshots
+from driftsync.sources.buckets import create, row_diff, upsert
 from driftsync.sources.schemas import LEDGER, LEDGER_KEY, LEDGER_ORDER
 from driftsync.sources.tables import read_table
 
@@ -185,3 +187,35 @@ def account_week_balances(spark: SparkSession, root: str) -> DataFrame:
     """Weekly statement per account and currency from the ledger as it stands after an upsert."""
     merged = merge.upsert(_dst(spark, root), _src(spark, root), LEDGER_KEY, order_by=LEDGER_ORDER)
     return history.weekly_balances(merged, ["acct_id", "currency"], "posted_on", "amount")
+
+
+def write_with_changes(src: DataFrame, dst: DataFrame, target: str) -> int:
+    """Upsert ``src`` into ``dst`` and commit the result together with its change feed as one version of ``target``."""
+    merged = merge.merge_with_actions(dst, src, LEDGER_KEY, order_by=LEDGER_ORDER, before=True)
+    return snapshots.commit_version(merged, target)
+
+
+def ledger_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What the ledger upsert changed: inserted rows, and updated rows before and after; read from the version that holds them."""
+    target = f"{new_run_dir(spark, 'ledger_change_feed')}/core/ledger"
+    write_with_changes(_src(spark, root), _dst(spark, root), target)
+    return changes.change_feed(snapshots.read_current(spark, target), LEDGER.fieldNames())
+
+
+def ledger_week_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger lines per posting week at source and destination, and whether the counts differ."""
+    sides = [rows.select("posted_on", F.lit(side).alias("side")) for side, rows in enumerate((resolved_extract(_src(spark, root)), _dst(spark, root)))]
+    day = F.col("posted_on")
+    weeks = sides[0].unionByName(sides[1]).groupBy(F.year(day).alias("year"), week_of_year(day).alias("week_of_year")).agg(
+        F.min(day).alias("first_day"), F.count_if(F.col("side") == 0).alias("source_lines"), F.count_if(F.col("side") == 1).alias("dest_lines")
+    )
+    differs = (F.col("source_lines") != F.col("dest_lines")).alias("differs")
+    return weeks.select("year", "week_of_year", year_week("first_day").alias("year_week"), "source_lines", "dest_lines", differs)
+
+
+def ledger_diff_by_buckets(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+    """Rows of the ledger after an upsert that the version before it lacks, read from the buckets whose digests differ."""
+    target = f"{new_run_dir(spark, 'ledger_diff_by_buckets')}/core/ledger"
+    create(_dst(spark, root), target, LEDGER_KEY, buckets)
+    upsert(_src(spark, root), target, LEDGER, LEDGER_ORDER)
+    return row_diff(spark, target, target, LEDGER, 2, 1)

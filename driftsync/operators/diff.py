@@ -30,6 +30,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftsync.functions.literals import row_literal, sql_literal
+from driftsync.functions.rows import keys_present
 from driftsync.sources.schemas import COMPARED_ATTRIBUTES
 
 PAIR = ["table_schema", "table_name"]
@@ -66,6 +68,46 @@ def rows_compare(src: DataFrame, dst: DataFrame) -> DataFrame:
     )
 
 
+def value_diff(src: DataFrame, dst: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that only one side has, and each value that differs between rows of one key.
+
+    Columns: row_key, difference (``source_only``, ``dest_only`` or ``value``),
+    column_name, source_value, dest_value; keys and values as SQL literals.
+    Keys are unique on each side.  Rows with an incomplete key match nothing;
+    they get a number of their own, so they spread over all tasks.
+    """
+    types = {f.name: f.dataType for f in dst.schema}
+    solo = F.when(keys_present(keys), F.lit(0).cast("long")).otherwise(F.monotonically_increasing_id() + 1).alias("_solo")
+
+    def side(rows: DataFrame, name: str, sign: int) -> DataFrame:
+        return rows.select(*keys, (solo * sign).alias("_solo"), F.struct(*dst.columns).alias(name))
+
+    both = side(src, "_s", 1).join(side(dst, "_d", -1), [*keys, "_solo"], "full")
+    s, d = F.col("_s"), F.col("_d")
+
+    def entry(difference: str, name=None, source=None, dest=None) -> Column:
+        texts = (difference, name, source, dest)
+        labels = ("difference", "column_name", "source_value", "dest_value")
+        return F.struct(*((t if isinstance(t, Column) else F.lit(t).cast("string")).alias(n) for t, n in zip(texts, labels)))
+
+    values = [
+        F.when(~s[c].eqNullSafe(d[c]), entry("value", c, sql_literal(s[c], types[c]), sql_literal(d[c], types[c]))) for c in dst.columns if c not in keys
+    ]
+    found = F.when(d.isNull(), F.array(entry("source_only"))).when(s.isNull(), F.array(entry("dest_only"))).otherwise(F.array_compact(F.array(*values)))
+    return both.select(row_literal(both, keys).alias("row_key"), F.explode(found).alias("_found")).select("row_key", "_found.*")
+
+
+def missing_copies(src: DataFrame, dst: DataFrame) -> DataFrame:
+    """Rows of ``src`` to add to ``dst`` so that each distinct row occurs there as often as on the side that has it more often.
+
+    All columns are compared, NULL equal to NULL.  Both sides collapse to one
+    row per distinct row and task before they are shuffled.
+    """
+    tagged = src.select(*dst.columns, F.lit(1).alias("_n")).unionByName(dst.withColumn("_n", F.lit(-1)))
+    surplus = tagged.groupBy(*dst.columns).agg(F.sum("_n").alias("_n")).where("_n > 0")
+    return surplus.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).select(*dst.columns)
+
+
 def _fold(c: Column) -> Column:
     return F.lower(c)
 

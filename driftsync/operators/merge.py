@@ -21,16 +21,12 @@ version.
 
 Plan shape: the resolution is one hash-partitioned aggregate over the source
 (partial aggregation first, so a key repeated millions of times costs one row
-per task before the shuffle).  Destination rows meet the resolved source in a
-left outer equi-join on the key, with the destination streamed, so adaptive
-execution can split a hot destination key (it cannot split a full outer join).
-New source keys come from an anti-join against the destination's distinct
-keys, again partially aggregated before their shuffle.  Both joins reuse the
-aggregate's partitioning for the source side.  Result rows and their action
-come out of one plan, so a write can count actions through an observation
-without a second pass.  Rows with a NULL key on either side bypass the joins:
-they can never match, and hashing them would send every one of them to a
-single task.
+per task before the shuffle).  Under ``overwrite`` both sides then meet in one
+full outer join: one scan and one shuffle each.  Under ``keep``, destination
+rows are streamed past the source's keys, and new keys come from an anti-join.
+Result rows and their action come out of one plan, so a write can count actions
+through an observation without a second pass.  Rows with an incomplete key can
+never match; they are kept from meeting in a single task.
 """
 
 from __future__ import annotations
@@ -44,6 +40,7 @@ ACTIONS = ("inserted", "updated", "unchanged", "retained")
 OVERWRITE = "overwrite"
 KEEP = "keep"
 ACTION_COL = "_action"
+BEFORE_COL = "_before"
 
 
 def resolve_versions(src: DataFrame, keys: list[str], order_by: list[str] | None = None, latest: bool = True) -> DataFrame:
@@ -73,9 +70,13 @@ def merge_with_actions(
     policy: str = OVERWRITE,
     order_by: list[str] | None = None,
     resolve: bool = True,
+    before: bool = False,
 ) -> DataFrame:
     """Merged table rows in the destination's column order plus an ``_action`` column.
 
+    With ``before`` (``overwrite`` only), updated rows also carry the row they
+    replace as the struct ``_before``.
+
     ``src`` columns are matched to ``dst`` by name.  With ``resolve`` false the
     caller guarantees unique non-NULL source keys.
     """
@@ -87,7 +88,7 @@ def merge_with_actions(
         return dst.withColumn(ACTION_COL, F.lit("retained")).unionByName(src.withColumn(ACTION_COL, F.lit("inserted")))
 
     if policy == OVERWRITE:
-        return _overwritten(dst, src, keys, order_by, resolve)
+        return _overwritten(dst, src, keys, order_by, resolve, before)
     resolved = resolve_versions(src, keys, order_by, latest=False) if resolve else src.where(keys_present(keys))
     s = resolved.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_s"))
     # Kept destination rows only need to know whether the source has their key.
@@ -100,7 +101,7 @@ def merge_with_actions(
     return existing.unionByName(inserted).unionByName(appended)
 
 
-def _overwritten(dst: DataFrame, src: DataFrame, keys: list[str], order_by: list[str] | None, resolve: bool) -> DataFrame:
+def _overwritten(dst: DataFrame, src: DataFrame, keys: list[str], order_by: list[str] | None, resolve: bool, before: bool) -> DataFrame:
     """The overwrite policy: one scan and one shuffle of each side, met in a full outer join.
 
     A row with an incomplete key gets a number of its own beside the key, so it
@@ -122,7 +123,8 @@ def _overwritten(dst: DataFrame, src: DataFrame, keys: list[str], order_by: list
     action = (
         F.when(src_row.isNull(), "retained").when(dst_row.isNull(), "inserted").when(src_row.eqNullSafe(dst_row), "unchanged").otherwise("updated")
     )
-    return d.join(s, on=by, how="full").select(*[row[c].alias(c) for c in columns], action.alias(ACTION_COL))
+    replaced = [F.when(action == "updated", dst_row).alias(BEFORE_COL)] if before else []
+    return d.join(s, on=by, how="full").select(*[row[c].alias(c) for c in columns], action.alias(ACTION_COL), *replaced)
 
 
 def upsert(dst: DataFrame, src: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
