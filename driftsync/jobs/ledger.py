@@ -20,7 +20,7 @@ from driftsync.operators import changes, diff, dump, history, merge, quality
 from driftsync.plans.sync import sync_table
 from driftsync.session import new_run_dir
 from driftsync.sources import snapshots
-from driftsync.sources.buckets import create, row_diff, upsert
+from driftsync.sources.buckets import create, row_diff, upsert, upsert_since
 from driftsync.sources.schemas import LEDGER, LEDGER_KEY, LEDGER_ORDER
 from driftsync.sources.tables import read_table
 
@@ -219,3 +219,14 @@ def ledger_diff_by_buckets(spark: SparkSession, root: str, buckets: int = 16) ->
     create(_dst(spark, root), target, LEDGER_KEY, buckets)
     upsert(_src(spark, root), target, LEDGER, LEDGER_ORDER)
     return row_diff(spark, target, target, LEDGER, 2, 1)
+
+
+def ledger_incremental_sync(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
+    """Action counts of repeated incremental syncs; each reads only extract rows since the mark that the one before it left."""
+    target = f"{new_run_dir(spark, 'ledger_incremental_sync')}/core/ledger"
+    create(_dst(spark, root), target, LEDGER_KEY)
+    found = []
+    for run in range(1, runs + 1):
+        _, actions = upsert_since(_src(spark, root), target, LEDGER, LEDGER_ORDER[0], LEDGER_ORDER[1:])
+        found += [(run, action, actions[action]) for action in merge.ACTIONS]
+    return spark.createDataFrame(found, "run int, action string, rows bigint")

@@ -21,6 +21,7 @@ from driftsync.operators import merge
 from driftsync.operators.diff import PAIR
 from driftsync.plans.gate import compare_catalogs, require_pass
 from driftsync.sources import snapshots
+from driftsync.sources.buckets import Conflict, create, upsert
 
 
 @dataclass
@@ -64,18 +65,33 @@ def sync_table(
     conflict: str = merge.OVERWRITE,
     order_by: list[str] | None = None,
     ready: Callable[[], object] | None = None,
+    run: str | None = None,
 ) -> tuple[int, dict[str, int]]:
     """Merge ``src`` into ``dst`` and commit the result as the next version of ``dst_root``.
 
     Returns the committed version and the per-action counts of this write.
     Repeated source keys are resolved before the write.  ``ready`` is called
-    between the write and the commit.
+    between the write and the commit.  The name of the ``run`` is kept with it.
     """
     merged = merge.merge_with_actions(dst, src, keys, policy=conflict, order_by=order_by)
     observed, observation = merge.observe_actions(merged, f"sync_{uuid.uuid4().hex[:12]}")
-    version = snapshots.commit_version(observed, dst_root, rows=lambda: int(observation.get["rows"]), ready=ready)
-    metrics = observation.get
-    return version, {a: int(metrics[a]) for a in merge.ACTIONS}
+
+    def counts() -> dict[str, int]:
+        return {a: int(observation.get[a]) for a in merge.ACTIONS}
+
+    def tag() -> dict:
+        return {"run": run, "actions": counts()} if run else {}
+
+    return snapshots.commit_version(observed, dst_root, rows=lambda: int(observation.get["rows"]), tag=tag, ready=ready), counts()
+
+
+def committed_by(spark: SparkSession, root: str, run: str) -> tuple[int, dict[str, int]] | None:
+    """The version that the named run committed to ``root`` and its counts, or None."""
+    for version in reversed(snapshots.versions_committed(spark, root)):
+        info = snapshots.commit_info(spark, root, version)
+        if info.get("run") == run or info.get("runs", {}).get(run) == version:
+            return version, info["actions"]
+    return None
 
 
 def counts_frame(spark: SparkSession, results: list[TableResult]) -> DataFrame:
@@ -121,6 +137,8 @@ def sync_tables(
     destination_root: Callable[[str, str], str],
     initial_destination: Callable[[str, str], DataFrame | None],
     max_concurrent: int = 4,
+    run: str | None = None,
+    buckets: int | None = None,
 ) -> list[TableResult]:
     """Write each task's table as one committed version; results in (schema, table) order.
 
@@ -132,21 +150,42 @@ def sync_tables(
     in flight have finished.
     Rerunning the same input changes nothing but incomplete-key rows, which
     never conflict.
+
+    With a name for the ``run``, every commit keeps it.  A run that was stopped
+    goes on under the same name: tables it has committed are not written again.
+
+    With ``buckets``, new destinations are stored in so many buckets (see
+    :mod:`driftsync.sources.buckets`).  Such a destination is rewritten only
+    where it changes, and syncs that write to it at the same time build on each
+    other's result.
     """
     ordered = sorted(tasks, key=lambda t: (t.table_schema, t.table_name))
 
-    def run(task: TableTask, before: Future | None = None) -> TableResult:
+    def write(task: TableTask, before: Future | None = None) -> TableResult:
         root = destination_root(task.table_schema, task.table_name)
+        if run and (done := committed_by(spark, root, run)):
+            return TableResult(task.table_schema, task.table_name, *done)
         src = read_source(task.table_schema, task.table_name)
+        version = snapshots.current_version(spark, root)
+        ready = before.result if before else None
+        if buckets and version is None:
+            try:
+                create(initial_destination(task.table_schema, task.table_name), root, task.key_columns, buckets)
+            except Conflict:
+                pass  # another sync has just made it from the same snapshot
+        if buckets or version and "buckets" in snapshots.commit_info(spark, root, version):
+            tag = lambda base: {"runs": {**base.get("runs", {}), **({run: base["version"] + 1} if run else {})}}
+            found = upsert(src, root, src.schema, task.order_by(), task.conflict, tag=tag, ready=ready)
+            return TableResult(task.table_schema, task.table_name, *found)
         dst = current_or_initial(spark, root, initial_destination(task.table_schema, task.table_name), src.schema)
-        version, counts = sync_table(src, dst, root, task.key_columns, conflict=task.conflict, order_by=task.order_by(), ready=before.result if before else None)
+        version, counts = sync_table(src, dst, root, task.key_columns, conflict=task.conflict, order_by=task.order_by(), ready=ready, run=run)
         return TableResult(task.table_schema, task.table_name, version, counts)
 
     if max_concurrent <= 1 or len(ordered) <= 1:
-        return [run(task) for task in ordered]
+        return [write(task) for task in ordered]
     with ThreadPoolExecutor(max_workers=min(max_concurrent, len(ordered))) as pool:
         futures: list[Future] = []
         for task in ordered:
-            futures.append(pool.submit(run, task, futures[-1] if futures else None))
+            futures.append(pool.submit(write, task, futures[-1] if futures else None))
         wait(futures)
     return [f.result() for f in futures]

@@ -20,6 +20,7 @@ are compared from the root down, and rows are read only from buckets that differ
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import os
@@ -29,12 +30,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftsync.functions.rows import keys_present
+from driftsync.functions.rows import keys_incomplete, keys_present
 from driftsync.operators import diff, merge
 from driftsync.sources import snapshots
 
 BUCKET = "bucket"
 FAN_OUT = 16
+#: What writers leave in the manifest for their next run; every new version takes it over.
+CARRIED = ("applied", "mark", "runs")
 EMPTY = {"folders": [], "rows": 0, "digest": [0, 0]}
 
 
@@ -107,7 +110,13 @@ def read_buckets(spark: SparkSession, root: str, found: dict, schema, chosen: li
 
 
 def rewrite(
-    root: str, arriving: DataFrame, schema, change: Callable[[DataFrame], DataFrame], tag: Callable[[dict], dict | None] = lambda _: {}, attempts: int = 10
+    root: str,
+    arriving: DataFrame,
+    schema,
+    change: Callable[[DataFrame], DataFrame],
+    tag: Callable[[dict], dict | None] = lambda _: {},
+    attempts: int = 10,
+    ready: Callable[[], object] | None = None,
 ) -> tuple[int, dict[str, int]]:
     """Apply ``arriving`` rows to the buckets they fall into, and commit the result as the next version.
 
@@ -115,7 +124,8 @@ def rewrite(
     an ``_action`` per row; all other buckets stay as they are and are not read.
     If another writer commits first, the change is made again on that version.
     ``tag`` gets the manifest the version builds on and returns what to store
-    with it, or None if there is nothing left to do.
+    with it, or None if there is nothing left to do.  ``ready`` is called
+    between the write and the commit.
 
     Returns the version and its rows per action, those of other buckets
     counted as retained.
@@ -132,17 +142,62 @@ def rewrite(
         listed = [parts.get(b, EMPTY) if b in touched else old for b, old in enumerate(base["buckets"])]
         actions = {a: int(observation.get[a]) for a in merge.ACTIONS}
         actions["retained"] += sum(p["rows"] for b, p in enumerate(base["buckets"]) if b not in touched)
-        payload = {**extra, "rows": sum(p["rows"] for p in listed), "keys": keys, "actions": actions, "buckets": listed}
+        if ready is not None:
+            ready()
+        payload = {**_carried(base), **extra, "rows": sum(p["rows"] for p in listed), "keys": keys, "actions": actions, "buckets": listed}
         if _publish(spark, root, base["version"] + 1, payload):
             return base["version"] + 1, actions
     raise Conflict(f"{root}: another writer was faster {attempts} times; nothing was committed")
 
 
-def upsert(src: DataFrame, root: str, schema, order_by: list[str] | None = None, policy: str = merge.OVERWRITE) -> tuple[int, dict[str, int]]:
-    """Merge ``src`` into the table by its key (see :mod:`driftsync.operators.merge`), rewriting only the buckets it falls into."""
+def upsert(src: DataFrame, root: str, schema, order_by: list[str] | None = None, policy: str = merge.OVERWRITE, **options) -> tuple[int, dict[str, int]]:
+    """Merge ``src`` into the table by its key (see :mod:`driftsync.operators.merge`), rewriting only the buckets it falls into.
+
+    ``options`` are those of :func:`rewrite`.
+    """
     keys = manifest(src.sparkSession, root)["keys"]
     src = src.select(*schema.fieldNames())
-    return rewrite(root, src, schema, lambda rows: merge.merge_with_actions(rows, src, keys, policy=policy, order_by=order_by))
+    return rewrite(root, src, schema, lambda rows: merge.merge_with_actions(rows, src, keys, policy=policy, order_by=order_by), **options)
+
+
+def upsert_since(
+    src: DataFrame, root: str, schema, changed_at: str, order_by: list[str] | None = None, overlap: dt.timedelta = dt.timedelta(days=1)
+) -> tuple[int, dict[str, int]]:
+    """Upsert the rows of ``src`` that are new since the last call, by the timestamp column ``changed_at``.
+
+    The latest time seen is the table's mark.  The next call reads rows after
+    the mark less ``overlap``, in which rows may still have come late; the filter
+    reaches the scan.  Reading a row again changes nothing: of a key's versions
+    the latest is always among those read, and rows with an incomplete key are
+    added only if the table does not hold them as often.
+    """
+    spark = src.sparkSession
+    found = manifest(spark, root)
+    keys, mark = found["keys"], found.get("mark")
+    fresh = src.select(*schema.fieldNames())
+    if mark is not None:
+        fresh = rows_since(fresh, changed_at, mark, overlap)
+    newest = fresh.agg(F.max(F.unix_micros(changed_at))).first()[0]
+
+    def change(rows: DataFrame) -> DataFrame:
+        merged = merge.merge_with_actions(rows, fresh.where(keys_present(keys)), keys, order_by=[changed_at, *(order_by or [])])
+        loose = diff.missing_copies(fresh.where(keys_incomplete(keys)), rows.where(keys_incomplete(keys)))
+        return merged.unionByName(loose.withColumn(merge.ACTION_COL, F.lit("inserted")))
+
+    def tag(base: dict) -> dict | None:
+        return None if newest is None else {"mark": max(newest, base.get("mark") or newest)}
+
+    return rewrite(root, fresh, schema, change, tag)
+
+
+def rows_since(rows: DataFrame, changed_at: str, mark: int, overlap: dt.timedelta) -> DataFrame:
+    """Rows whose time is after ``mark`` (microseconds since 1970) less ``overlap``."""
+    since = mark - overlap // dt.timedelta(microseconds=1)
+    return rows.where(F.col(changed_at) > F.timestamp_micros(F.lit(since).cast("long")))
+
+
+def _carried(base: dict) -> dict:
+    return {name: base[name] for name in CARRIED if name in base}
 
 
 def append(spark: SparkSession, root: str, schema, rows_to_add: Callable[[DataFrame], DataFrame], attempts: int = 10) -> tuple[int, int]:
@@ -160,7 +215,7 @@ def append(spark: SparkSession, root: str, schema, rows_to_add: Callable[[DataFr
         if not added:
             return base["version"], 0
         listed = [_joined(old, parts.get(b, EMPTY)) for b, old in enumerate(base["buckets"])]
-        if _publish(spark, root, base["version"] + 1, {"rows": base["rows"] + added, "keys": base["keys"], "buckets": listed}):
+        if _publish(spark, root, base["version"] + 1, {**_carried(base), "rows": base["rows"] + added, "keys": base["keys"], "buckets": listed}):
             return base["version"] + 1, added
     raise Conflict(f"{root}: another writer was faster {attempts} times; nothing was committed")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftsync.operators import diff, merge
+from driftsync.plans.sync import TableTask, sync_tables
 from driftsync.sources import buckets, snapshots
 from driftsync.sources.schemas import LEDGER, LEDGER_KEY, LEDGER_ORDER
 from driftsync.sources.tables import read_table
@@ -77,3 +79,46 @@ def test_empty_tables_and_existing_roots(spark, scratch):
     assert snapshots.read_current(spark, root, empty.schema).count() == 3
     with pytest.raises(buckets.Conflict):
         buckets.create(empty, root, ["id"])
+
+
+def test_a_second_sync_reads_only_rows_since_the_mark(spark, scratch, ledger):
+    src, dst = ledger
+    root, overlap = f"{scratch}/ledger", dt.timedelta(days=3)
+    half = src.agg(F.percentile_approx(F.unix_micros("updated_at"), 0.5)).first()[0]
+    early = src.where(F.unix_micros("updated_at") <= half)
+    buckets.create(dst, root, LEDGER_KEY)
+    buckets.upsert_since(early, root, LEDGER, "updated_at", ["batch_no"], overlap)
+    assert buckets.manifest(spark, root)["mark"] == half
+    buckets.upsert_since(src, root, LEDGER, "updated_at", ["batch_no"], overlap)
+    expected = merge.upsert(dst, src, LEDGER_KEY, order_by=LEDGER_ORDER)
+    assert same_rows(snapshots.read_current(spark, root, LEDGER), expected)
+    _, actions = buckets.upsert_since(src, root, LEDGER, "updated_at", ["batch_no"], overlap)
+    assert actions["inserted"] == actions["updated"] == 0 and same_rows(snapshots.read_current(spark, root, LEDGER), expected)
+    plan = buckets.rows_since(src, "updated_at", half, overlap)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(updated_at" in plan
+
+
+@pytest.mark.parametrize("count", [None, 4])
+def test_a_stopped_run_goes_on_without_writing_tables_again(spark, scratch, count):
+    shape = "id int, v string"
+    tables = {name: spark.createDataFrame([(1, name), (2, name)], shape) for name in ("a", "b")}
+    tasks = [TableTask("s", name, ["id"]) for name in tables]
+    broken = {"b"}
+
+    def read_source(_, name):
+        if name in broken:
+            raise OSError("source is gone")
+        return tables[name].where("id = 1")
+
+    def sync(run):
+        return sync_tables(spark, tasks, read_source, lambda _, name: f"{scratch}/{name}", lambda _, name: tables[name], run=run, buckets=count)
+
+    with pytest.raises(OSError):
+        sync("monday")
+    before = snapshots.versions_committed(spark, f"{scratch}/a")
+    broken.clear()
+    results = sync("monday")
+    assert snapshots.versions_committed(spark, f"{scratch}/a") == before
+    assert [(r.table_name, r.counts["unchanged"], r.counts["retained"]) for r in results] == [("a", 1, 1), ("b", 1, 1)]
+    sync("tuesday")
+    assert len(snapshots.versions_committed(spark, f"{scratch}/a")) == len(before) + 1
