@@ -4,6 +4,10 @@ Adding one coordinate gives all vectors of a tree the same length; the nearest
 vectors to a query are then those with the highest inner products, and distances
 obey the triangle inequality.  Pages of a tree hold near vectors, with the page's
 centre, its covering radius and each vector's distance to the centre.
+
+The table itself is laid out in the same way: vectors go to the nearest of a few
+pivots, each of which has a covering radius.  A query is answered in its own tree
+first, and then only where the radius leaves room for a better score.
 """
 
 from __future__ import annotations
@@ -15,8 +19,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
+
+from driftsync.session import new_run_dir
 
 PAGE = 256
+#: The most pivots, which are held by the driver and every worker.
+PIVOTS = 4096
 _SLACK = 1e-6
 
 
@@ -94,7 +103,7 @@ class MetricTree:
 def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        if len(vectors):
+        if len(vectors) and len(queries):
             tree = MetricTree(vectors["id"].to_numpy(np.int64), np.stack(vectors["vector"]))
             for own, query in zip(queries["id"], queries["vector"]):
                 rows += [(own, id_, score) for score, id_ in tree.search(np.asarray(query, np.float64), own, k)]
@@ -103,6 +112,59 @@ def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     return search
 
 
+def _home_search(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The queries of one tree with the k-th best score they find there, or no score if it holds fewer."""
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        queries = rows[rows["asked"]]
+        if len(queries):
+            tree = MetricTree(rows["id"].to_numpy(np.int64), np.stack(rows["vector"]))
+            found = [tree.search(np.asarray(q, np.float64), own, k) for own, q in zip(queries["id"], queries["vector"])]
+            queries = queries.assign(enough=[float(f[-1][0]) if len(f) == k else None for f in found])
+        return queries.reindex(columns=["id", "vector", "width", "tree", "enough"])
+
+    return search
+
+
+def _placer(pivots: dict[int, tuple[int, np.ndarray]]):
+    """Number of the nearest pivot of a vector's length, and the distance to it; -1 if there is no such pivot."""
+
+    @F.pandas_udf(StructType().add("cell", "integer").add("away", "double"))
+    def place(vectors: pd.Series) -> pd.DataFrame:
+        widths = vectors.map(len).to_numpy()
+        out = pd.DataFrame({"cell": np.full(len(vectors), -1, np.int32), "away": np.zeros(len(vectors))})
+        for width in np.unique(widths):
+            if width in pivots:
+                first, centres = pivots[width]
+                chosen = np.flatnonzero(widths == width)
+                points = np.stack(vectors.iloc[chosen]).astype(np.float64)
+                near = (np.einsum("ij,ij->i", centres, centres) - 2 * points @ centres.T).argmin(axis=1)
+                out.loc[chosen, "cell"] = first + near
+                out.loc[chosen, "away"] = np.sqrt(np.square(points - centres[near]).sum(axis=1))
+        return out
+
+    return place
+
+
+def _router(pivots: dict[int, tuple[int, np.ndarray]], cells: dict[int, tuple[int, int, float]]):
+    """The trees that may hold a vector whose product with the query is at least ``enough``."""
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def route(vectors: pd.Series, enough: pd.Series) -> pd.Series:
+        out = []
+        for vector, least in zip(vectors, enough):
+            query, open_ = np.asarray(vector, np.float64), [-1]
+            if len(query) in pivots:
+                first, centres = pivots[len(query)]
+                radius = np.array([cells[first + c][2] if first + c in cells else -np.inf for c in range(len(centres))])
+                reach = centres @ query + np.sqrt(query @ query) * radius
+                open_ += (first + np.flatnonzero((radius >= 0) & ~(reach * (1 + np.sign(reach) * _SLACK) + 1 < least))).tolist()
+            out.append([tree for c in open_ if c in cells for tree in range(cells[c][0], cells[c][0] + cells[c][1])])
+        return pd.Series(out)
+
+    return route
+
+
 def nearest_by_product(vectors: DataFrame, is_query: str, k: int = 10, tree_rows: int = 20000, query_rows: int = 2000) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query its ``k`` vectors with the highest inner product.
 
@@ -111,21 +173,45 @@ def nearest_by_product(vectors: DataFrame, is_query: str, k: int = 10, tree_rows
     id.  Equal scores go to the smaller id.  Vectors of another length than the
     query's are no candidates.  Scores are exact below 2^53.
 
-    The vectors are dealt evenly over trees of about ``tree_rows``, the queries
-    cut into blocks of about ``query_rows``, and every tree answers every block;
-    so no task holds all vectors or all queries.
+    Trees hold about ``tree_rows`` vectors; those near one pivot are dealt over
+    as many trees as they need.  Queries are sent on in blocks of about
+    ``query_rows``, and a tree's vectors go only where a block needs them.  So no
+    task holds all vectors or all queries.
 
     Null and empty vectors take no part.  Repeated rows are separate candidates.
     Fewer than ``k`` candidates give fewer rows, an empty table none.
     """
-    usable = vectors.select("id", "vector", F.size("vector").alias("width")).where("id IS NOT NULL AND width > 0")
-    rows, asked = usable.agg(F.count("*"), F.count_if(F.expr(is_query))).first()
-    trees, blocks = max(1, -(-rows // tree_rows)), max(1, -(-asked // query_rows))
-    tree = F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(trees))
-    dealt = usable.withColumn("tree", tree).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = usable.where(is_query).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    queries = queries.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1).cast("long"))))
+    spark, folder = vectors.sparkSession, new_run_dir(vectors.sparkSession, "nearest")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    usable = vectors.select("id", "vector", F.size("vector").alias("width"), F.coalesce(F.expr(is_query), F.lit(False)).alias("asked"))
+    usable = usable.where("id IS NOT NULL AND width > 0")
+    rows, asked = usable.agg(F.count("*"), F.count_if("asked")).first()
+    sample = usable.orderBy(F.xxhash64("id"), "id").limit(min(PIVOTS, max(1, -(-rows // tree_rows)))).select("vector").collect()
+    pivots: dict[int, tuple[int, np.ndarray]] = {}
+    for width in sorted({len(r.vector) for r in sample}):
+        pivots[width] = (sum(len(c) for _, c in pivots.values()), np.array([r.vector for r in sample if len(r.vector) == width], np.float64))
+
+    placed = written(usable.withColumn("place", _placer(pivots)("vector")).select("id", "vector", "width", "asked", "place.*"), "placed")
+    cells, trees = {}, 0
+    for cell, count, radius in placed.groupBy("cell").agg(F.count("*"), F.max("away")).orderBy("cell").collect():
+        cells[cell] = (trees, -(-count // tree_rows), radius)
+        trees += cells[cell][1]
+    numbers = spark.createDataFrame([(c, first, parts) for c, (first, parts, _) in cells.items()], "cell int, first int, parts int")
+    tree = F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    dealt = placed.join(F.broadcast(numbers), "cell").select("id", "vector", "width", "asked", tree.alias("tree"))
+
+    home = dealt.groupBy("tree", "width").applyInPandas(_home_search(k), "id long, vector array<double>, width int, tree int, enough double")
+    together = max(1, trees * query_rows // max(1, asked))  # so many neighbouring trees' queries make a block
+    block = F.floor(F.col("tree") / together).cast("int").alias("block")
+    written(home.select("id", "vector", "width", block, _router(pivots, cells)("vector", "enough").alias("trees")), "queries")
+    # Read twice: the two sides below must not share columns.
+    queries, listed = (spark.read.parquet(f"{folder}/queries").withColumn("tree", F.explode("trees")).drop("trees") for _ in range(2))
+    wanted = dealt.join(listed.select("tree", "block", "width").distinct(), ["tree", "width"])
     keys = ["tree", "block", "width"]
-    found = dealt.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(_searcher(k), "query_id long, vec_id long, score long")
+    found = wanted.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(_searcher(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

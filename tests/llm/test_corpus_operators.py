@@ -10,6 +10,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -266,6 +267,22 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert metric_tree.nearest_by_product(frame.limit(0), "true").count() == 0
 
 
+def test_queries_go_only_where_a_better_score_may_be(spark):
+    rng = np.random.default_rng(2)
+    centres = 4000 * np.eye(8, dtype=int)
+    vectors = [*(centres[k % 8] + rng.integers(-9, 9, 8) for k in range(800)), [1, 2], [3, 4], [0] * 8]
+    frame = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(vectors)], "id long, vector array<double>")
+    found = {}
+    for r in metric_tree.nearest_by_product(frame, "id % 10 = 0", k=4, tree_rows=40, query_rows=10).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for q in range(0, len(vectors), 10):
+        scores = sorted((-int(np.dot(v, vectors[q])), k) for k, v in enumerate(vectors) if k != q and len(v) == len(vectors[q]))[:4]
+        assert found[q] == [(k, -s) for s, k in scores]
+    pivots = {8: (0, centres.astype(float))}
+    route = metric_tree._router(pivots, {k: (k, 1, 40.0) for k in range(8)}).func
+    assert route(pd.Series([centres[3]]), pd.Series([15e6])).tolist() == [[3]] and len(route(pd.Series([centres[3]]), pd.Series([np.nan]))[0]) == 8
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = read_plain(spark, data_dir("sf0.001"), "documents")
