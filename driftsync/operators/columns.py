@@ -6,38 +6,28 @@ and spread over tasks.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
 
 from driftsync.operators.diff import NAME_COLUMNS, PAIR
 
 
-def unmoved(places: list[int]) -> list[int]:
-    """Indexes of the longest increasing subsequence of distinct ``places``; of several, the one with the earliest indexes."""
-    length, tops = [0] * len(places), []  # length of the longest one from each index on; tops holds negated best starts by length
-    for k in range(len(places) - 1, -1, -1):
-        at = bisect_left(tops, -places[k])
-        tops[at : at + 1] = [-places[k]]
-        length[k] = at + 1
-    chosen, left, last = [], len(tops), -1
-    for k, place in enumerate(places):
-        if length[k] == left and place > last:
-            chosen.append(k)
-            left, last = left - 1, place
-    return chosen
-
+def moved(places: str) -> Column:
+    """For each of the distinct numbers in the array ``places``, whether it lies outside the longest increasing subsequence.
 
-@F.pandas_udf(ArrayType(BooleanType()))
-def _moved(places: pd.Series) -> pd.Series:
-    out = []
-    for row in places:
-        still = set(unmoved(list(row)))
-        out.append([k not in still for k in range(len(row))])
-    return pd.Series(out)
+    Of several longest ones, the one with the earliest elements counts.  Going
+    back from the end, each element learns how long a subsequence can be that
+    starts with it; going forward, the first one that is long enough is taken.
+    """
+    longer = "coalesce(array_max(transform(filter(s, e -> e.place > p), e -> e.length)), 0)"
+    from_here = f"""aggregate(reverse({places}), cast(array() AS array<struct<place: int, length: int>>),
+        (s, p) -> concat(array(struct(p AS place, 1 + {longer} AS length)), s))"""
+    taken = "e.length = s.wanted AND e.place > s.last"
+    walk = f"""aggregate(steps, struct(coalesce(array_max(steps.length), 0) AS wanted, -1 AS last, cast(array() AS array<boolean>) AS moved),
+        (s, e) -> struct(if({taken}, s.wanted - 1, s.wanted) AS wanted, if({taken}, e.place, s.last) AS last, concat(s.moved, array(NOT ({taken}))) AS moved),
+        s -> s.moved)"""
+    return F.expr(f"transform(array({from_here}), steps -> {walk})[0]")
 
 
 def _ranked(columns: DataFrame, name: str) -> DataFrame:
@@ -62,7 +52,7 @@ def aligned_drift(src_columns: DataFrame, dst_columns: DataFrame) -> DataFrame:
     found = both.select(*NAME_COLUMNS, single.alias("finding")).where("finding IS NOT NULL")
     in_order = F.sort_array(F.collect_list(F.struct("_s_rank", "_d_rank", "column_name"))).alias("_columns")
     tables = both.where("_s_rank IS NOT NULL AND _d_rank IS NOT NULL").groupBy(*PAIR).agg(in_order)
-    marked = tables.select(*PAIR, F.explode(F.arrays_zip(F.col("_columns.column_name").alias("name"), _moved("_columns._d_rank").alias("moved"))).alias("_c"))
+    marked = tables.select(*PAIR, F.explode(F.arrays_zip(F.col("_columns.column_name").alias("name"), moved("_columns._d_rank").alias("moved"))).alias("_c"))
     return found.unionByName(marked.where("_c.moved").select(*PAIR, F.col("_c.name").alias("column_name"), F.lit("moved").alias("finding")))
 
 

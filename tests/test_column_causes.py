@@ -15,12 +15,15 @@ from tests.conftest import data_dir
 SHAPE = "table_schema string, table_name string, column_name string, ordinal_position int, column_type string, column_key string, column_default string"
 
 
-def test_the_unmoved_set_is_the_longest_and_earliest():
-    rng = random.Random(4)
+def test_the_unmoved_set_is_the_longest_and_earliest(spark):
+    rng, expected = random.Random(4), {}
     for _ in range(300):
-        places = rng.sample(range(12), rng.randrange(8))
+        places = tuple(rng.sample(range(12), rng.randrange(8)))
         runs = [c for n in range(len(places) + 1) for c in itertools.combinations(range(len(places)), n) if all(places[a] < places[b] for a, b in itertools.pairwise(c))]
-        assert tuple(columns.unmoved(places)) == min(runs, key=lambda c: (-len(c), c))
+        still = min(runs, key=lambda c: (-len(c), c))
+        expected[places] = [k not in still for k in range(len(places))]
+    found = spark.createDataFrame([(list(p),) for p in expected], "places array<int>").select("places", columns.moved("places").alias("moved")).collect()
+    assert {tuple(r.places): r.moved for r in found} == expected
 
 
 def pairings(scores, taken=()):
