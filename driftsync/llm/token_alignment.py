@@ -80,8 +80,10 @@ class _Aligner:
 
         self.first, self.second = first, second
         pieces = SentencePieceProcessor(model_proto=second.file)
-        # A word is known with the spaces before it, one of which the library adds.
-        self.encoder, self.words = worker_encoder(first), Words(lambda words: pieces.encode([w[1:] for w in words], num_threads=1))
+        space = [pieces.piece_to_id("▁")]
+        # A word is known with the spaces before it, one of which the library adds, but not to an empty text.
+        encode = lambda words: (ids or space for ids in pieces.encode([w[1:] for w in words], num_threads=1))
+        self.encoder, self.words = worker_encoder(first), Words(encode)
         most = max(len(first.starts), len(second.starts))
         # Every id as text, followed by each kind of separator: next text, token, side or group.
         self.names = np.array([f"{k}{mark}" for mark in ("", ",", "|", ";") for k in range(most)], object).reshape(4, most)
@@ -161,16 +163,19 @@ def with_link_counts(docs: DataFrame, links: str = "links") -> DataFrame:
 
     Links of frequent pairs, nearly all in natural text, meet their counts in a
     broadcast of at most 2^20 pairs.  The others are first added up per row,
-    then joined by pair.  A null or empty list gives zeros.
+    then joined by pair.  A null or empty list gives zeros, an empty table no
+    rows.  Columns of ``docs`` that are named as the new ones are replaced.
     """
     spark, root = docs.sparkSession, new_run_dir(docs.sparkSession, "token-links")
+    added = ("n_links", "n_best", "count_sum")
+    others = F.struct(*(c for c in docs.columns if c not in (links, *added))).alias("others")
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.option("compression", "zstd").parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    pairs = rows.select("_row", F.explode(links).alias("pair"))
+    rows = written(docs.select(others, F.col(links).alias("links"), F.monotonically_increasing_id().alias("_row")), "rows")
+    pairs = rows.select("_row", F.explode("links").alias("pair"))
     counts = written(pairs.groupBy("pair").agg(F.count("*").alias("n")), "counts").withColumn("b", F.expr("pair & 4294967295"))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
     ranked = written(counts.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best")), "ranked")
@@ -185,5 +190,5 @@ def with_link_counts(docs: DataFrame, links: str = "links") -> DataFrame:
     rare = sums.where("pair IS NOT NULL").select("_row", "pair", "times").join(ranked, "pair").selectExpr("_row", "times", "n * times AS n", "best * times AS best")
     sums = sums.where("pair IS NULL").select("_row", "times", "n", "best").union(rare)
     sums = sums.groupBy("_row").agg(F.sum("times").alias("n_links"), F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
-    filled = (F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_links", "n_best", "count_sum"))
-    return rows.join(sums, "_row", "left").select(*(c for c in docs.columns if c != links), *filled)
+    filled = (F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in added)
+    return rows.join(sums, "_row", "left").select("others.*", *filled)

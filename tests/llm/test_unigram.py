@@ -40,7 +40,8 @@ def test_best_pieces_equal_the_library(spark, with_bytes):
     assert found == library.encode(texts)
     docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id int, text string")
     rows = decode_column(encode_column(docs, model, "text", "ids"), model, "ids", "back").orderBy("doc_id").collect()
-    # Words are encoded one by one, each with the spaces before it, one of which the library adds.
-    assert [r.ids for r in rows] == [[k for w in re.findall(" +[^ ]*", f" {t}" if t else "") for k in library.encode(w[1:]) or library.encode(" ")[:1]] for t in [*texts, ""]]
+    # Words are encoded one by one, each with the spaces before it, one of which the library adds, but not to an empty text.
+    space = [library.piece_to_id("▁")]
+    assert [r.ids for r in rows] == [[k for w in re.findall(" +[^ ]*", f" {t}" if t else "") for k in library.encode(w[1:]) or space] for t in [*texts, ""]]
     if with_bytes:
         assert [r.back for r in rows] == [*texts, ""]
