@@ -65,7 +65,10 @@ def _publish(spark: SparkSession, root: str, version: int, payload: dict) -> boo
     draft = f"{path}-{uuid.uuid4().hex}"
     snapshots.write_json(spark, draft, payload)
     if fs.getScheme() != "file":
-        return not fs.exists(target) and bool(fs.rename(jvm.org.apache.hadoop.fs.Path(draft), target))
+        first = not fs.exists(target) and bool(fs.rename(jvm.org.apache.hadoop.fs.Path(draft), target))
+        if not first:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(draft), False)
+        return first
     draft_file = jvm.org.apache.hadoop.fs.Path(draft).toUri().getPath()
     try:
         os.link(draft_file, target.toUri().getPath())
