@@ -188,8 +188,8 @@ def merge_word(ranks: dict[bytes, int], word: bytes) -> list[int]:
 class Words(dict):
     """Word to number, and the ids of each word; new words are encoded together, until there are too many and all are forgotten."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        self.encode, self.new, self.flat, self.stops = encode, [], array("I"), array("q", [0])
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = _REMEMBERED) -> None:
+        self.most, self.encode, self.new, self.flat, self.stops = most, encode, [], array("I"), array("q", [0])
 
     def __missing__(self, word: str) -> int:
         self.new.append(word)
@@ -198,7 +198,7 @@ class Words(dict):
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words, one after another, and how many each word has."""
-        if len(self.flat) > _REMEMBERED:
+        if len(self.flat) > self.most:
             self.clear()
             self.flat, self.stops = array("I"), array("q", [0])
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))

@@ -23,6 +23,8 @@ from driftsync.session import new_run_dir
 
 #: A pair of tokens is frequent if it makes up this share of all links, so there are never more than 2^20 frequent ones.
 FREQUENT = 1 << 20
+#: Bytes of text aligned at a time, and ids of remembered words after which a task forgets them all.
+SLICE, REMEMBERED = 1 << 18, 1 << 20
 _WORD = re.compile(" +[^ ]*")
 ALIGNED = "id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 
@@ -83,7 +85,7 @@ class _Aligner:
         space = [pieces.piece_to_id("▁")]
         # A word is known with the spaces before it, one of which the library adds, but not to an empty text.
         encode = lambda words: (ids or space for ids in pieces.encode([w[1:] for w in words], num_threads=1))
-        self.encoder, self.words = worker_encoder(first), Words(encode)
+        self.encoder, self.words = worker_encoder(first), Words(encode, REMEMBERED)
         most = max(len(first.starts), len(second.starts))
         # Every id as text, followed by each kind of separator: next text, token, side or group.
         self.names = np.array([f"{k}{mark}" for mark in ("", ",", "|", ";") for k in range(most)], object).reshape(4, most)
@@ -146,7 +148,7 @@ def align_tokens(docs: DataFrame, first: BytePairs, second: PieceModel, id_col:
         aligner = None
         for batch in batches:
             aligner = aligner or _Aligner(*shared.value)
-            for a, b in slices(text_bytes(batch.column("text"))):
+            for a, b in slices(text_bytes(batch.column("text")), SLICE):
                 part = batch.slice(a, b - a)
                 columns = aligner.align([t or "" for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "n_a", "n_b", "n_groups", "groups", "links"])
