@@ -18,8 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until the links are stars: every node hands its larger
     neighbours to its least neighbour, then its smaller neighbours to the least
-    one.  Each step is one aggregate and one join, and each round is written to
-    the shared work folder, so a lost executor costs no earlier round.  A loop
+    one.  Each step is one aggregate and one join, and its parts are written to
+    the shared work folder, so a lost executor costs no earlier step, and the
+    links of a node that most others point to can be split over tasks.  A loop
     or a null end is ignored; no links give no rows.
     """
     root = new_run_dir(links.sparkSession, "components")
@@ -29,12 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     summary, turn = None, 0
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        turn += 1
+        least = _written(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), f"{root}/{turn}-least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        large = _written(large, f"{root}/{turn}-large")
+        least = _written(large.groupBy("a").agg(F.min("b").alias("m")), f"{root}/{turn}-small")
         small = large.join(least, "a")
         edges = small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).distinct()
-        turn += 1
         edges = _written(edges, f"{root}/{turn}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == summary:

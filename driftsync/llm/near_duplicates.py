@@ -10,6 +10,11 @@ listed.  Every carrier is first compared with one pivot, the carrier with the
 fewest rarer shingles, which links most copies of one text in a single step.
 Only pairs that still lie in different groups are then compared, so a group of n
 copies costs about n comparisons, and no link between groups is lost.
+
+What is known of each shingle or set (its carriers, its pivot, its group) is
+written before it is joined.  Both sides of such a join are then plain
+exchanges, so Spark can broadcast a small one, or split the rows of a shingle or
+a text that a large part of the corpus has over several tasks.
 """
 
 from __future__ import annotations
@@ -147,10 +152,10 @@ def near_duplicate_groups(
     classes = sketches.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("node")).where("node IS NOT NULL")
     nodes = sketches.join(classes, (sketches["key"] == classes["key"]) & (sketches["id"] == classes["node"])).select("node", "n", "prefix", "parts")
     postings = nodes.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
-    carriers = postings.groupBy("shingle").agg(F.count("*").alias("carriers")).where("carriers > 1")
+    carriers = written(postings.groupBy("shingle").agg(F.count("*").alias("carriers")).where("carriers > 1"), "carriers")
     shared = written(postings.join(carriers, "shingle"), "shared")
     x = F.struct("node", "n", "at").alias("x")
-    pivots = shared.groupBy("shingle").agg(F.min(F.struct("at", "node", "n")).alias("y"))
+    pivots = written(shared.groupBy("shingle").agg(F.min(F.struct("at", "node", "n")).alias("y")), "pivots")
     with_pivot = shared.select("shingle", x).join(pivots, "shingle").where("x.node <> y.node").where(_may_share(percent, "x", "y"))
     parts = nodes.select("node", "parts")
     stars = written(_pairs(with_pivot, parts, percent), "stars")
@@ -160,6 +165,7 @@ def near_duplicate_groups(
     by_size = Window.partitionBy("shingle").orderBy("n")
     near = f"same > 1 OR 100 * lag >= {percent} * n OR 100 * n >= {percent} * lead"
     sizes = sizes.select("shingle", "n", "same", F.lag("n").over(by_size).alias("lag"), F.lead("n").over(by_size).alias("lead")).where(near)
+    sizes = written(sizes.select("shingle", "n"), "sizes")
     crowded = written(shared.join(sizes, ["shingle", "n"], "left_semi").join(pivots.selectExpr("shingle", "y.node AS pivot_node"), "shingle"), "crowded")
 
     needed = stars.select(F.col("a").alias("id")).union(stars.select("b")).union(crowded.select("node")).distinct()
@@ -172,15 +178,16 @@ def near_duplicate_groups(
     groups = connected_components(links)
     grouped = crowded.join(groups, "node", "left").select("shingle", "pivot_node", x, F.coalesce("component", "node").alias("component"))
     homes = crowded.select("shingle", F.col("pivot_node").alias("node")).distinct().join(groups, "node", "left")
-    homes = homes.select("shingle", F.coalesce("component", "node").alias("home"))
+    homes = written(homes.select("shingle", F.coalesce("component", "node").alias("home")), "homes")
     grouped = written(grouped.join(homes, "shingle").drop("pivot_node"), "grouped")
     outside = grouped.where("component <> home")
-    inside = grouped.join(outside.select("shingle").distinct(), "shingle", "left_semi").select("shingle", F.col("x").alias("y"), F.col("component").alias("other"))
+    split = written(outside.select("shingle").distinct(), "split")
+    inside = written(grouped.join(split, "shingle").select("shingle", F.col("x").alias("y"), F.col("component").alias("other")), "inside")
     across = outside.join(inside, "shingle").where("component <> other AND (other = home OR x.node < y.node)").where(_may_share(percent, "x", "y"))
     rest = _verified(written(_pairs(across, parts, percent), "rest"), sets, percent)
     groups = connected_components(links.union(rest))
 
-    labels = classes.join(groups, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
+    labels = written(classes.join(groups, "node", "left").select("key", F.coalesce("component", "node").alias("component")), "labels")
     found = sketches.select("id", "n", "key").join(labels, "key", "left")
     own = F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component"))
     return found.select("id", F.col("n").cast("long").alias("n_shingles"), own.alias("component"))
