@@ -3,10 +3,16 @@
 Each job runs its query to the end of the available files (available-now
 trigger) and returns the result read back from the sink.  Checkpoints and
 sinks live in a fresh folder under the session's work folder.
+
+The files are taken in at most ``BATCHES`` micro-batches, however many there
+are.  Every micro-batch visits all of the query's state, or all of the table it
+updates, so one per file would make the work grow with the square of the extract.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +22,17 @@ from driftsync.sources.schemas import LEDGER, LEDGER_KEY, LEDGER_ORDER
 from driftsync.sources.tables import read_table, table_path
 from driftsync.streaming import ledger as streams
 
+BATCHES = 4
 
-def _extract_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    read_table(spark, root, "ledger_src")  # checks the file against the declared schema
-    return streams.read_stream(spark, table_path(root, "ledger_src"), LEDGER, files_per_trigger)
 
+def _extract_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None, batches: int = BATCHES) -> DataFrame:
+    """The extract as a stream, in at most ``batches`` micro-batches unless ``files_per_trigger`` is given."""
+    extract = read_table(spark, root, "ledger_src")  # checks the files against the declared schema
+    per_trigger = files_per_trigger or math.ceil(len(extract.inputFiles()) / batches)
+    return streams.read_stream(spark, table_path(root, "ledger_src"), LEDGER, per_trigger)
 
-def stream_upsert_ledger(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+
+def stream_upsert_ledger(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """The extract applied batch by batch to ledger_dst; latest version wins across batches."""
     run = new_run_dir(spark, "stream_upsert_ledger")
     target = f"{run}/core/ledger"
@@ -47,7 +57,7 @@ def stream_upsert_counts_ledger(spark: SparkSession, root: str, files_per_trigge
     run = new_run_dir(spark, "stream_upsert_counts_ledger")
     target = f"{run}/core/ledger"
     query = streams.start_upsert(
-        _extract_stream(spark, root, files_per_trigger),
+        _extract_stream(spark, root, files_per_trigger, batches=1),
         read_table(spark, root, "ledger_dst"),
         target,
         LEDGER_KEY,
@@ -73,7 +83,7 @@ def stream_ledger_week_counts(spark: SparkSession, root: str, files_per_trigger:
     return snapshots.read_current(spark, f"{run}/weeks")
 
 
-def stream_null_key_quarantine(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_null_key_quarantine(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Every extract row once, flagged ``quarantined`` when its key is incomplete; both parts written apart."""
     run = new_run_dir(spark, "stream_null_key_quarantine")
     queries = streams.start_quarantine(

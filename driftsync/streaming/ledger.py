@@ -117,6 +117,7 @@ def merge_newer(current: DataFrame, rows: DataFrame, keys: list[str], ranking: l
     """The destination after one batch, with ``_from_source`` kept and an action per row.
 
     ``current`` carries ``_from_source``; ``rows`` is one batch of source rows.
+    Both meet in one full outer join: one scan and one shuffle of the destination.
     """
     columns = rows.columns
     resolved = merge.resolve_versions(rows, keys, ranking)
@@ -128,17 +129,21 @@ def merge_newer(current: DataFrame, rows: DataFrame, keys: list[str], ranking: l
     def version(row):
         return F.struct(*[row[c] for c in ranking])
 
-    take = src_row.isNotNull() & (~F.col(SOURCED) | (version(src_row) > version(dst_row)))
+    sourced = F.coalesce(F.col(SOURCED), F.lit(False))
+    take = src_row.isNotNull() & (~sourced | (version(src_row) > version(dst_row)))
     row = F.when(take, src_row).otherwise(dst_row)
-    action = F.when(src_row.isNull(), "retained").when(take & ~src_row.eqNullSafe(dst_row), "updated").otherwise("unchanged")
-    existing = d.join(s, on=keys, how="left").select(
-        *[row[c].alias(c) for c in columns], (F.col(SOURCED) | src_row.isNotNull()).alias(SOURCED), action.alias(merge.ACTION_COL)
+    action = (
+        F.when(dst_row.isNull(), "inserted")
+        .when(src_row.isNull(), "retained")
+        .when(take & ~src_row.eqNullSafe(dst_row), "updated")
+        .otherwise("unchanged")
+    )
+    merged = d.join(s, on=keys, how="full").select(
+        *[row[c].alias(c) for c in columns], (sourced | src_row.isNotNull()).alias(SOURCED), action.alias(merge.ACTION_COL)
     )
-    new_keys = s.join(keyed.select(*keys).distinct(), on=keys, how="left_anti")
-    inserted = new_keys.select(*[src_row[c].alias(c) for c in columns], F.lit(True).alias(SOURCED), F.lit("inserted").alias(merge.ACTION_COL))
     kept = current.where(keys_incomplete(keys)).withColumn(merge.ACTION_COL, F.lit("retained"))
     appended = rows.where(keys_incomplete(keys)).withColumn(SOURCED, F.lit(True)).withColumn(merge.ACTION_COL, F.lit("inserted"))
-    return existing.unionByName(inserted).unionByName(kept).unionByName(appended)
+    return merged.unionByName(kept).unionByName(appended)
 
 
 def batch_action_counts(spark: SparkSession, dst_root: str) -> list[tuple[int, str, int]]:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from decimal import Decimal
+
+from driftsync.jobs import streams as jobs
 from driftsync.operators import merge
 from driftsync.operators.calendar import rows_per_week
 from driftsync.sources import snapshots
@@ -108,3 +113,31 @@ def test_two_extracts_with_their_own_checkpoints_both_reach_the_destination(spar
         streams.run_to_end(streams.start_upsert(stream, initial, f"{scratch}/dest", ["id"], ["v"], f"{scratch}/ck{number}"))
     final = sorted(tuple(r) for r in snapshots.read_current(spark, f"{scratch}/dest", initial.schema).collect())
     assert final == [(1, 2, "A"), (2, 2, "B"), (3, 1, "new")]
+
+
+def extract_of_many_files(spark, root, files=10):
+    """A ledger extract of one file per delivery, made up for the tests: each repeats lines of the one before, some of them older."""
+    day = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+
+    def line(entry, age, batch):
+        at = day + dt.timedelta(days=age)
+        return (entry, None if entry % 7 == 0 else 1, 5, dt.date(2024, 1, 1) + dt.timedelta(days=entry), at, Decimal(age), "EUR", f"v{age}", "open", at, batch)
+
+    for k in range(files):
+        rows = [line(k, 3, 1), line(k + 1, 3, 1), line(k + 1, k % 5, 2)]
+        spark.createDataFrame(rows, LEDGER).coalesce(1).write.mode("append").parquet(f"{root}/ledger_src.parquet")
+    spark.createDataFrame([line(2, 9, 0), line(90, 1, 0)], LEDGER).coalesce(1).write.parquet(f"{root}/ledger_dst.parquet")
+    return read_table(spark, root, "ledger_src"), read_table(spark, root, "ledger_dst")
+
+
+def batches_run(result, sink):
+    """How many micro-batches the query behind a job's result has committed."""
+    run = result.inputFiles()[0].removeprefix("file://").split(f"/{sink}/")[0]
+    return len([name for name in os.listdir(f"{run}/_checkpoint/commits") if name.isdigit()])
+
+
+def test_stream_upsert_rewrites_the_table_as_often_for_many_files_as_for_few(spark, scratch):
+    src, dst = extract_of_many_files(spark, scratch)
+    result = jobs.stream_upsert_ledger(spark, scratch)
+    assert same_rows(result, merge.upsert(dst, src, LEDGER_KEY, order_by=LEDGER_ORDER))
+    assert 1 < batches_run(result, "core") <= jobs.BATCHES
