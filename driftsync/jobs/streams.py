@@ -75,7 +75,7 @@ def stream_dedupe_ledger(spark: SparkSession, root: str, files_per_trigger: int
     return spark.read.schema(LEDGER).parquet(f"{run}/rows")
 
 
-def stream_ledger_week_counts(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_ledger_week_counts(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running extract rows per posting week, as it stands after the whole stream."""
     run = new_run_dir(spark, "stream_ledger_week_counts")
     query = streams.start_week_counts(_extract_stream(spark, root, files_per_trigger), "posted_on", f"{run}/weeks", f"{run}/_checkpoint")

@@ -141,3 +141,10 @@ def test_stream_upsert_rewrites_the_table_as_often_for_many_files_as_for_few(spa
     result = jobs.stream_upsert_ledger(spark, scratch)
     assert same_rows(result, merge.upsert(dst, src, LEDGER_KEY, order_by=LEDGER_ORDER))
     assert 1 < batches_run(result, "core") <= jobs.BATCHES
+
+
+def test_stream_week_counts_visit_their_state_as_often_for_many_files_as_for_few(spark, scratch):
+    src, _ = extract_of_many_files(spark, scratch)
+    result = jobs.stream_ledger_week_counts(spark, scratch)
+    assert same_rows(result, rows_per_week(src, "posted_on"))
+    assert 1 < batches_run(result, "weeks") <= jobs.BATCHES
