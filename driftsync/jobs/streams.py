@@ -68,7 +68,7 @@ def stream_upsert_counts_ledger(spark: SparkSession, root: str, files_per_trigge
     return spark.createDataFrame(streams.batch_action_counts(spark, target), "batch_id bigint, action string, rows bigint")
 
 
-def stream_dedupe_ledger(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_dedupe_ledger(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Each distinct extract row once; re-deliveries in later batches dropped."""
     run = new_run_dir(spark, "stream_dedupe_ledger")
     streams.run_to_end(streams.start_dedupe(_extract_stream(spark, root, files_per_trigger), f"{run}/rows", f"{run}/_checkpoint"))

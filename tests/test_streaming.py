@@ -148,3 +148,10 @@ def test_stream_week_counts_visit_their_state_as_often_for_many_files_as_for_few
     result = jobs.stream_ledger_week_counts(spark, scratch)
     assert same_rows(result, rows_per_week(src, "posted_on"))
     assert 1 < batches_run(result, "weeks") <= jobs.BATCHES
+
+
+def test_stream_dedupe_visits_its_state_as_often_for_many_files_as_for_few(spark, scratch):
+    src, _ = extract_of_many_files(spark, scratch)
+    result = jobs.stream_dedupe_ledger(spark, scratch)
+    assert same_rows(result, src.distinct())
+    assert 1 < batches_run(result, "rows") <= jobs.BATCHES
