@@ -117,13 +117,14 @@ def merge_newer(current: DataFrame, rows: DataFrame, keys: list[str], ranking: l
     """The destination after one batch, with ``_from_source`` kept and an action per row.
 
     ``current`` carries ``_from_source``; ``rows`` is one batch of source rows.
-    Both meet in one full outer join: one scan and one shuffle of the destination.
+    Both meet in one full outer join: one scan and one shuffle each.  Rows with
+    an incomplete key go through it too, each with a number that lets it meet no other.
     """
-    columns = rows.columns
-    resolved = merge.resolve_versions(rows, keys, ranking)
-    s = resolved.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_s"))
-    keyed = current.where(keys_present(keys))
-    d = keyed.select(*keys, F.struct(*[F.col(c) for c in columns]).alias("_d"), F.col(SOURCED))
+    columns, by = rows.columns, [*keys, merge.SOLO_COL]
+    resolved = merge.resolve_versions(rows, keys, ranking, keep_incomplete=True)
+    s = resolved.select(*by, F.struct(*[F.col(c) for c in columns]).alias("_s"))
+    apart = -F.col(merge.SOLO_COL)  # so that the numbers of both sides differ even in a table without a key
+    d = merge.numbered(current, keys).select(*keys, apart.alias(merge.SOLO_COL), F.struct(*[F.col(c) for c in columns]).alias("_d"), F.col(SOURCED))
     src_row, dst_row = F.col("_s"), F.col("_d")
 
     def version(row):
@@ -138,12 +139,9 @@ def merge_newer(current: DataFrame, rows: DataFrame, keys: list[str], ranking: l
         .when(take & ~src_row.eqNullSafe(dst_row), "updated")
         .otherwise("unchanged")
     )
-    merged = d.join(s, on=keys, how="full").select(
+    return d.join(s, on=by, how="full").select(
         *[row[c].alias(c) for c in columns], (sourced | src_row.isNotNull()).alias(SOURCED), action.alias(merge.ACTION_COL)
     )
-    kept = current.where(keys_incomplete(keys)).withColumn(merge.ACTION_COL, F.lit("retained"))
-    appended = rows.where(keys_incomplete(keys)).withColumn(SOURCED, F.lit(True)).withColumn(merge.ACTION_COL, F.lit("inserted"))
-    return merged.unionByName(kept).unionByName(appended)
 
 
 def batch_action_counts(spark: SparkSession, dst_root: str) -> list[tuple[int, str, int]]:

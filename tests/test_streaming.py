@@ -104,6 +104,22 @@ def test_stream_upsert_late_older_version_and_initial_rows(spark, scratch):
     assert {a: counts[(1, a)] for a in merge.ACTIONS} == {"inserted": 1, "updated": 1, "unchanged": 1, "retained": 1}
 
 
+def test_a_batch_and_the_table_are_scanned_once_and_rows_without_a_full_key_meet_none(spark, scratch):
+    shape = "k int, line int, v int"
+    stored = [(1, 1, 9, False), (2, 1, 5, True), (3, 1, 5, True), (None, 1, 4, False), (None, 1, 4, True)]
+    arriving = [(1, 1, 2), (2, 1, 3), (2, 1, 6), (3, 1, 4), (4, None, None), (None, 1, 4), (None, 1, 4), (5, 1, None)]
+    spark.createDataFrame(stored, f"{shape}, {streams.SOURCED} boolean").write.parquet(f"{scratch}/stored")
+    spark.createDataFrame(arriving, shape).write.parquet(f"{scratch}/arriving")
+    current, rows = spark.read.parquet(f"{scratch}/stored"), spark.read.parquet(f"{scratch}/arriving")
+    merged = streams.merge_newer(current, rows, ["k", "line"], ["v"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    loose = [(4, None, None, True, "inserted"), (None, 1, 4, False, "retained"), (None, 1, 4, True, "retained"), *2 * [(None, 1, 4, True, "inserted")]]
+    keyed = [(1, 1, 2, True, "updated"), (2, 1, 6, True, "updated"), (3, 1, 5, True, "unchanged"), (5, 1, None, True, "inserted")]
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(loose + keyed, key=repr)
+    # Without a key, every row stays a row of its own.
+    assert streams.merge_newer(current, rows, [], ["k", "line", "v"]).count() == len(stored) + len(arriving)
+
+
 def test_two_extracts_with_their_own_checkpoints_both_reach_the_destination(spark, scratch):
     shape = "id int, v int, s string"
     initial = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], shape)
