Compare fewer passages between documents in op1_repeated_lines

Symptom: removing repeated lines and passages shuffled 6.5 times its input, most of it hashes of passages that were never cut.
Evidence: on 0.51 GB, 22.9 million passages were hashed and shuffled twice. Many stood in lines copied whole, whose later copies had already gone, so nothing was left to compare them with. The hashes of lines were computed twice, once for each side of a join.
Fix: a place counts as repeated only if the whole lines around it differ between its copies, and only passages that belong to such a place are hashed. The line hashes are written once and read by both sides of the join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1066 -> 900 s, shuffle 3.91 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.82 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 239 -> 172 MB; at 6 GB of input CPU 7711 -> 5763 s, shuffle 39.75 -> 32.47 GB, spill 0.00 -> 0.00 GB, read 33.96 -> 28.64 GB, longest task 56 -> 68 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 0.6 GB of input CPU 709 -> 532 s, shuffle 1.00 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.95 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 237 -> 202 MB.

@@ -6,7 +6,9 @@ the earliest occurrence stays and every later one is cut out of its text.
 Passages of ``RUN`` words are compared at every word position, wherever they
 stand in a line.  To keep this small, a first grouping holds only seeds: the
 least hash of ``SEED`` words in every window that spans ``RUN`` words.  Equal
-passages have equal seeds, so only places around a repeated seed are hashed in full.
+passages have equal seeds, so only runs with a repeated seed are hashed in full.
+A seed whose copies all stand in the same whole lines doesn't count as repeated:
+those lines go as lines, and leave one of the copies.
 """
 
 from __future__ import annotations
@@ -27,28 +29,42 @@ from driftsync.session import new_run_dir
 RUN, SEED = 50, 12
 #: Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.  Two of their characters count as a word.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
-#: In place of the end of a line: ``start`` is the number of the word where a seed or passage starts.
+#: A negative ``stop`` marks runs of words instead of a line: ``-stop`` of them, the first from word number ``start``.  Passages are one run.
 WORDS = -1
 UNITS = "id long, version long, start int, stop int, high long, low long"
 CUT = StructType().add("text", "string").add("starts", ArrayType(IntegerType())).add("stops", ArrayType(IntegerType()))
 
 
-def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the seeds; every run of ``RUN`` words holds one that depends on the run alone."""
+def _seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the seeds, and the range of runs that each is the seed of; this depends on the run alone."""
     if len(words) < RUN:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = run_hashes(words, SEED)
     windows = np.lib.stride_tricks.sliding_window_view(hashes, RUN - SEED + 1)
     blocks = range(0, len(windows), 1 << 16)  # argmin copies its input
-    at = np.unique(np.concatenate([windows[k : k + (1 << 16)].argmin(axis=1) + np.arange(k, min(k + (1 << 16), len(windows))) for k in blocks]))
-    return at, hashes[at]
-
-
-def _frame(batch: pd.DataFrame, parts: list[tuple]) -> pd.DataFrame:
-    """Units of a batch from (row, starts, stops, high, low) of each part."""
+    seeds = np.concatenate([windows[k : k + (1 << 16)].argmin(axis=1) + np.arange(k, min(k + (1 << 16), len(windows))) for k in blocks])
+    first = np.flatnonzero(np.diff(seeds, prepend=-1))
+    return seeds[first], hashes[seeds[first]], first, np.append(first[1:], len(seeds))
+
+
+def _around(text: str, lines: list[int], digests: list[bytes | None], at: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Per seed, a hash of the lines that hold all its runs and of its place in them; 0 if one of them can't be removed."""
+    begins, _ = word_places(text)
+    top = np.searchsorted(lines, begins[first], "right") - 1
+    end = np.searchsorted(lines, begins[after + RUN - 2], "right")
+    place = at - np.searchsorted(begins, np.array(lines)[top])
+    found = []
+    for i, j, n in zip(top.tolist(), end.tolist(), place.tolist()):
+        held = digests[i:j]
+        found.append(bytes(8) if None in held else hashlib.blake2b(b"%d " % n + b"".join(held), digest_size=8).digest())
+    return np.frombuffer(b"".join(found), np.int64)
+
+
+def _frame(batch: pd.DataFrame, parts: list[tuple], names: tuple[str, ...] = ("start", "stop", "high", "low")) -> pd.DataFrame:
+    """Units of a batch from (row, starts, stops, high, low) of each part, or from other ``names``."""
     rows = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts]).astype(np.int64)
     frame = pd.DataFrame({"id": batch["id"].astype("Int64").take(rows).array, "version": batch["version"].take(rows).array})
-    for k, name in enumerate(("start", "stop", "high", "low"), 1):
+    for k, name in enumerate(names, 1):
         kind = np.int32 if k < 3 else np.int64
         frame[name] = np.concatenate([np.asarray(p[k]).astype(kind) for p in parts]) if parts else np.empty(0, kind)
     return frame
@@ -59,19 +75,24 @@ def _units(min_words: int):
         for batch in batches:
             parts = []
             for row, text in enumerate(batch["text"]):
-                start, starts, stops, digests = 0, [], [], []
+                start, starts, stops, lines, digests = 0, [], [], [], []
                 for line in text.split("\n"):
                     words = line.lower().split()
                     if len(words) >= min_words or not line.isascii() and len(words) + len(_UNSPACED.findall(line)) // 2 >= min_words:
+                        lines.append(start)
                         digests.append(hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest())
                         starts.append(start)
                         stops.append(start + len(line))
+                    elif line.strip(" \t\r\f\v"):
+                        lines.append(start)
+                        digests.append(None)
                     start += len(line) + 1
-                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                parts.append((row, starts, stops, halves[:, 0], halves[:, 1]))
-                at, hashes = _seeds(word_hashes(text))
-                parts.append((row, at, np.full(len(at), WORDS), hashes, np.zeros(len(at))))
-            yield _frame(batch, parts)
+                halves = np.frombuffer(b"".join(filter(None, digests)), np.int64).reshape(-1, 2)
+                parts.append((row, starts, stops, halves[:, 0], halves[:, 1], np.zeros(len(starts))))
+                at, hashes, first, after = _seeds(word_hashes(text))
+                if len(at):
+                    parts.append((row, first, first - after, hashes, np.zeros(len(at)), _around(text, lines, digests, at, first, after)))
+            yield _frame(batch, parts, ("start", "stop", "high", "low", "around"))
 
     return units
 
@@ -85,12 +106,12 @@ def _covered(n: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hashes of all runs of ``RUN`` words around repeated seeds, save those that lie in removed lines altogether."""
+    """Hashes of all runs of ``RUN`` words with a repeated seed, save those that lie in removed lines altogether."""
     for batch in batches:
         parts = []
         for row, (text, starts, stops) in enumerate(zip(batch["text"], batch["starts"], batch["stops"])):
-            words, seeds, lines = word_hashes(text), starts[stops == WORDS], stops != WORDS
-            wanted = _covered(len(words) - RUN + 1, np.maximum(seeds - (RUN - SEED), 0), np.minimum(seeds + 1, len(words) - RUN + 1))
+            words, lines = word_hashes(text), stops >= 0
+            wanted = _covered(len(words) - RUN + 1, starts[~lines], starts[~lines] - stops[~lines])
             if lines.any():
                 begins, _ = word_places(text)
                 gone = _covered(len(words), np.searchsorted(begins, starts[lines]), np.searchsorted(begins, stops[lines]))
@@ -137,14 +158,13 @@ def _cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["text", "starts", "stops"])
 
 
-def _repeated(units: DataFrame, folder: str) -> DataFrame:
-    """The units whose hash occurs more than once, with the ``first`` place.
+def _with_first(units: DataFrame, repeated: DataFrame, folder: str) -> DataFrame:
+    """The units whose hash is in ``repeated``, with the ``first`` place that this gives.
 
     First places are written before they are joined, so that both sides of the
     join are plain exchanges and a very common hash can be split over tasks.
     """
-    first = units.groupBy("high", "low").agg(F.min(F.struct("id", "version", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    first.select("high", "low", "first").write.parquet(folder)
+    repeated.select("high", "low", "first").write.parquet(folder)
     return units.join(units.sparkSession.read.parquet(folder), ["high", "low"])
 
 
@@ -167,13 +187,17 @@ def _marked(docs: DataFrame, id_col: str, text_col: str, min_words: int, others:
     named = [F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")]
     texts = docs.select(*named).where("text IS NOT NULL")
     place = F.struct("id", "version", "start")
-    repeated = _repeated(texts.mapInPandas(_units(min_words), UNITS), f"{folder}/first-units")
-    units = written(repeated.where((F.col("stop") == WORDS) | ~place.eqNullSafe(F.col("first"))).select("id", "version", "start", "stop"), "units")
-    seeded = _with_places(texts, units, "inner").where(F.array_contains("stops", WORDS))
+    units = written(texts.mapInPandas(_units(min_words), f"{UNITS}, around long"), "all-units")
+    first = F.min(F.when(F.col("stop") >= 0, place)).alias("first")  # seeds need none
+    repeated = units.groupBy("high", "low").agg(first, F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
+    repeated = _with_first(units, repeated.where("n > 1 AND (least < most OR least = 0)"), f"{folder}/first-units")
+    units = written(repeated.where((F.col("stop") < 0) | ~place.eqNullSafe(F.col("first"))).select("id", "version", "start", "stop"), "units")
+    seeded = _with_places(texts, units, "inner").where("exists(stops, x -> x < 0)")
     overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version")) & (F.col("start") < F.col("first.start") + RUN)
     runs = written(seeded.mapInPandas(_runs, UNITS), "runs")
-    passages = _repeated(runs, f"{folder}/first-runs").where(~overlaps).select("id", "version", "start", "stop")
-    found = _with_places(docs.select(*named, F.struct(*others).alias("others")), units.where(F.col("stop") != WORDS).unionByName(passages), "left")
+    repeated = runs.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    passages = _with_first(runs, repeated, f"{folder}/first-runs").where(~overlaps).select("id", "version", "start", "stop")
+    found = _with_places(docs.select(*named, F.struct(*others).alias("others")), units.where("stop >= 0").unionByName(passages), "left")
     return found.select("id", "others", _cut("text", "starts", "stops").alias("cut"))
 
 

@@ -7,6 +7,7 @@ import gzip
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -16,6 +17,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from driftsync.llm import chat_format, metric_tree, near_duplicates, packing, personal_data, piecewise_hash, pieces, repeated_lines, secret_scan, toxicity
+from driftsync.session import work_root
 from driftsync.sources.tables import read_plain
 from tests.conftest import data_dir
 
@@ -103,6 +105,41 @@ def test_long_passages_go_wherever_they_start(spark):
     }
 
 
+def test_repeats_equal_those_of_every_line_and_passage(spark):
+    rng = random.Random(5)
+    pool = [" ".join(rng.choices(WORDS, k=rng.choice([2, 9, 30, 70, 120]))) for _ in range(12)]
+    texts = ["\n".join(rng.choice([x, x, x.upper(), f"{x} {k}", " ".join(x.split()[:60])]) for x in rng.choices([*pool, ""], k=rng.randrange(1, 7))) for k in range(60)]
+    rows = [*enumerate(texts, 1), (7, texts[6]), (None, texts[3]), (None, texts[3]), (70, ""), (71, None)]
+    places, lines, runs = {(i or 0, t): {} for i, t in rows if t}, {}, {}
+    for (i, text), gone in sorted(places.items()):
+        for line in re.finditer("[^\n]+", text):
+            if len(line[0].split()) > 2 and lines.setdefault(" ".join(line[0].lower().split()), (i, line.start())) != (i, line.start()):
+                gone |= dict.fromkeys(range(*line.span()))
+    for (i, text), gone in sorted(places.items()):
+        words, cut = [(w[0].lower(), w.start(), w.end()) for w in re.finditer(r"\S+", text)], {}
+        for k in range(len(words) - 49):
+            if any(start not in gone for _, start, _ in words[k : k + 50]):
+                j, first = runs.setdefault(tuple(w for w, _, _ in words[k : k + 50]), (i, k))
+                if j != i or first + 50 <= k:
+                    cut |= dict.fromkeys(range(words[k][1], words[k + 49][2]))
+        gone |= cut
+    found = repeated_lines.remove_repeated_lines(table(spark, rows)).collect()
+    assert len(found) == len(rows)
+    docs = {(i or 0): text for i, text in rows}
+    for r in found:
+        removed = {k for start, stop in r.removed for k in range(start, stop)}
+        assert removed == set(places.get((r.id or 0, docs[r.id or 0]), ())), r.id
+
+
+def test_passages_of_lines_copied_whole_are_not_compared_again(spark):
+    text = "\n".join(" ".join(WORDS[k : k + 30]) for k in range(0, 240, 30))
+    earlier = {*os.listdir(work_root(spark))}
+    docs = repeated_lines.remove_repeated_lines(table(spark, [(1, text), (2, f"\n{text}\n\n"), (3, text.upper())]))
+    assert {r.id: r.text.strip() for r in docs.collect()} == {1: text, 2: "", 3: ""}
+    (folder,) = {f for f in os.listdir(work_root(spark)) if f.startswith("repeated-lines-")} - earlier
+    assert spark.read.parquet(f"{work_root(spark)}/{folder}/runs").count() == 0
+
+
 def test_windows_hold_every_piece_once_without_conflicts(spark):
     rng = random.Random(3)
     rows = [(k, chr(97 + k % 7) * rng.randrange(1, 250), f"s{min(rng.randrange(6), 3)}", "", 0) for k in range(400)]
