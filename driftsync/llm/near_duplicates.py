@@ -101,12 +101,19 @@ def _prefixes(size: int, percent: int, shared_levels) -> Callable:
     return prefixes
 
 
-def _sets(size: int) -> Callable:
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _similar(size: int, percent: int) -> Callable:
+    """The pairs (a, b) whose texts s and t have sets that are similar enough."""
+
+    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["id"], "shingles": [shingle_set(t, size).view(np.int64) for t in batch["text"]]})
+            keep = []
+            for first, second in zip(batch["s"], batch["t"]):
+                first, second = shingle_set(first, size), shingle_set(second, size)
+                common = len(np.intersect1d(first, second, assume_unique=True))
+                keep.append(100 * common >= percent * (len(first) + len(second) - common))
+            yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
-    return sets
+    return similar
 
 
 def _may_share(percent: int, a: str, b: str):
@@ -172,9 +179,9 @@ def near_duplicate_groups(
     needed = written(needed, "needed")
     if needed.count() <= BROADCAST_IDS:
         needed = F.broadcast(needed)
-    sets = written(named.join(needed, "id", "left_semi").mapInPandas(_sets(size), "node long, shingles array<long>"), "sets")
+    texts = written(named.join(needed, "id", "left_semi").withColumnRenamed("id", "node"), "texts")
 
-    links = written(_verified(stars, sets, percent), "links-pivot")
+    links = written(_verified(stars, texts, size, percent), "links-pivot")
     groups = connected_components(links)
     grouped = crowded.join(groups, "node", "left").select("shingle", "pivot_node", x, F.coalesce("component", "node").alias("component"))
     homes = crowded.select("shingle", F.col("pivot_node").alias("node")).distinct().join(groups, "node", "left")
@@ -184,7 +191,7 @@ def near_duplicate_groups(
     split = written(outside.select("shingle").distinct(), "split")
     inside = written(grouped.join(split, "shingle").select("shingle", F.col("x").alias("y"), F.col("component").alias("other")), "inside")
     across = outside.join(inside, "shingle").where("component <> other AND (other = home OR x.node < y.node)").where(_may_share(percent, "x", "y"))
-    rest = _verified(written(_pairs(across, parts, percent), "rest"), sets, percent)
+    rest = _verified(written(_pairs(across, parts, percent), "rest"), texts, size, percent)
     groups = connected_components(links.union(rest))
 
     labels = written(classes.join(groups, "node", "left").select("key", F.coalesce("component", "node").alias("component")), "labels")
@@ -208,10 +215,14 @@ def _pairs(joined: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return pairs.where(f"{100 + percent} * {overlap} >= {percent} * ({total.format('p')} + {total.format('q')})").select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("s")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("t")), "b"
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough.
+
+    Sets are made from the texts after these are joined, since a text takes
+    less room than its set, and only texts of the pairs given are moved.
+    """
+    ends = texts.join(pairs.select(F.col("b").alias("node")), "node", "left_semi")
+    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("s")), "a").join(
+        ends.select(F.col("node").alias("b"), F.col("text").alias("t")), "b"
     )
-    common = F.size(F.array_intersect("s", "t"))
-    return both.where(100 * common >= percent * (F.size("s") + F.size("t") - common)).select("a", "b")
+    return both.mapInPandas(_similar(size, percent), "a long, b long")

@@ -60,6 +60,17 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert {(r.n_shingles, r.component) for r in found if r.id in (90, 91, 92)} == {(0, 90), (0, 91), (0, 92)}
 
 
+def test_pairs_are_compared_by_their_texts_alone(spark):
+    same, near, other = " ".join(WORDS[:60]), " ".join(WORDS[1:60]), " ".join(WORDS[60:99])
+    rows = [(1, same), (2, near), (2, near), (3, other), (4, None), (4, other), (5, None), (5, same), (6, same)]
+    texts = spark.createDataFrame(rows, "node long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (4, 5)], "a long, b long")
+    found = near_duplicates._verified(pairs, texts, 3, 90)
+    assert {tuple(r) for r in found.collect()} == {(1, 2), (3, 4), (4, 5)}  # 4 and 5 share a null text
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "shingles" not in plan
+
+
 def test_every_operator_takes_empty_tables_and_odd_rows(spark):
     odd = table(spark, ODD)
     for docs, n in ((odd.limit(0), 0), (odd, len(ODD))):
